@@ -1,0 +1,52 @@
+"""Shared fixtures: one local Spark session and the test data folders.
+
+TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from lotwise.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="lotwise-tests-")
+    session = build_session(
+        "local[4]",
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="lotwise-case-")
