@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import costing, expiry, stock
+from lotwise.operators import costing, expiry, sales, stock
 from lotwise.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
@@ -145,3 +145,38 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return expiry.alert_feed(expiry.alert_board(t.alerts, t.lots, t.products, business_date(spark)))
+
+
+# Sales -----------------------------------------------------------------------
+
+def _allocations(t: Tables) -> DataFrame:
+    return sales.allocate_sales(t.sale_requests, t.products, t.lots)
+
+
+def allocate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _allocations(Tables(spark, data_dir))
+
+
+def deplete_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.deplete_lots(t.lots, _allocations(t))
+
+
+def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.post_sales(_allocations(t), t.sale_requests)
+
+
+def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.daily_sales_report(_allocations(t), t.sale_requests, t.products, t.lots)
+
+
+def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.top_sellers(_allocations(t), t.products)
+
+
+def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.slow_movers(t.products, t.lots, t.sale_requests, business_date(spark))
