@@ -14,12 +14,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import costing, expiry, sales, stock
+from lotwise.operators import bundles, costing, expiry, sales, stock
+from lotwise.session import run_folder
+from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Where a job writes: below ``lotwise.output.dir`` if set, else a new run folder."""
+    import os
+    import uuid
+    root = spark.conf.get("lotwise.output.dir", None)
+    if root:
+        return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    return run_folder(spark, label)
+
+
+def dialect(spark: SparkSession) -> str:
+    """Flat-file dialect of a run: ``lotwise.dialect`` or zero_comma."""
+    return spark.conf.get("lotwise.dialect", None) or fixed_width.ZERO_COMMA
+
+
 def business_date(spark: SparkSession) -> dt.date:
     """The as-of date of a run: ``lotwise.as_of`` or :data:`DEFAULT_AS_OF`."""
     value = spark.conf.get("lotwise.as_of", None)
@@ -180,3 +197,98 @@ def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.slow_movers(t.products, t.lots, t.sale_requests, business_date(spark))
+
+
+# Flat files ------------------------------------------------------------------
+
+def _costs(t: Tables) -> DataFrame:
+    return costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
+
+
+def export_cost_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cost extract of the in-stock lots; return its records."""
+    t = Tables(spark, data_dir)
+    records = fixed_width.cost_extract_records(stock.cost_inputs(t.lots, t.products), dialect(spark))
+    fixed_width.write_records(records, output_folder(spark, "cost_extract"), ["product_id", "lot_id"])
+    return records
+
+
+def export_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the expiring-lot list; return its records."""
+    t = Tables(spark, data_dir)
+    records = fixed_width.lot_id_records(expiry.expiring_lots(t.lots, business_date(spark)), dialect(spark))
+    fixed_width.write_records(records, output_folder(spark, "lot_ids"), ["expiry_date", "lot_id"])
+    return records
+
+
+def export_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one cost history record per costed product; return the records."""
+    records = fixed_width.cost_history_records(_costs(Tables(spark, data_dir)))
+    fixed_width.write_records(records, output_folder(spark, "cost_history"), ["product_id"])
+    return records
+
+
+def ingest_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fixed_width.ingest_cost_history(Tables(spark, data_dir).inbox_lines)
+
+
+def ingest_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fixed_width.ingest_sales_feed(Tables(spark, data_dir).inbox_lines)
+
+
+def sales_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = fixed_width.ingest_sales_feed(Tables(spark, data_dir).inbox_lines)
+    return costing.sales_margins(feed)
+
+
+def export_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the margin report, one file per feed file; return the written records."""
+    feed = fixed_width.ingest_sales_feed(Tables(spark, data_dir).inbox_lines)
+    report = fixed_width.margin_report(feed, costing.sales_margins(feed))
+    fixed_width.write_report_per_file(report, output_folder(spark, "margin_report"))
+    return report.filter("record IS NOT NULL").select("path", "line_no", "record")
+
+
+# Offers and bundles ------------------------------------------------------------
+
+def ingest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers_json.ingest_offers(Tables(spark, data_dir).inbox_lines)
+
+
+def _saved_offers(t: Tables) -> DataFrame:
+    return bundles.number_offers(offers_json.ingest_offers(t.inbox_lines))
+
+
+def save_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the accepted offer documents, write headers and items; return the items."""
+    offers = _saved_offers(Tables(spark, data_dir))
+    folder = output_folder(spark, "offers")
+    bundles.offer_headers(offers).write.parquet(f"{folder}/offers")
+    items = bundles.offer_item_rows(offers)
+    items.select("offer_id", "item_pos", "product_id", "quantity").write.parquet(f"{folder}/offer_items")
+    return items
+
+
+def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bundles.offer_summary(_saved_offers(Tables(spark, data_dir)))
+
+
+def offer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bundles.offer_detail(bundles.offer_item_rows(_saved_offers(t)), t.products)
+
+
+def bundle_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bundles.bundle_categories(t.alerts, t.lots, t.products, t.category_rules)
+
+
+def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bundles.bundle_candidates(t.alerts, t.lots, t.products, t.category_rules)
+
+
+def price_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    candidates = bundles.bundle_candidates(t.alerts, t.lots, t.products, t.category_rules)
+    return bundles.price_bundles(candidates, t.alerts, t.lots, t.products)
