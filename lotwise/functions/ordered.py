@@ -36,18 +36,19 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column | str], buc
             .drop("_local_sum", "_offset"))
 
 
-def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_ms: int,
+def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_us: int,
                bucket_ms: int = 3_600_000) -> DataFrame:
     """Split each key's rows, ordered by (ts, tiebreak), into gap sessions.
 
-    A row starts a new session when it comes more than ``gap_ms`` after the
-    previous row of its key (exactly ``gap_ms`` stays in). Adds
+    A row starts a new session when it comes more than ``gap_us``
+    microseconds after the previous row of its key (exactly ``gap_us``
+    stays in). Adds
     ``session_start`` (ts of the session's first row) and ``session_pos``
     (1-based position inside the session). Buckets are ``bucket_ms`` of
     event time.
     """
     t = F.unix_micros(F.col(ts))
-    base = df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_ms * 1000)))
+    base = df.withColumn("_t", t).withColumn("_b", F.call_function("div", F.col("_t"), F.lit(bucket_ms * 1000)))
     kb = [*keys, "_b"]
     w = Window.partitionBy(*kb).orderBy("_t", tiebreak)
     local = (base.withColumn("_prev_local", F.lag("_t").over(w))
@@ -62,7 +63,7 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_ms: i
     step = (local.join(summary, kb)
             .withColumn("_prev", F.coalesce("_prev_local", "_prev_bucket_last"))
             .withColumn("_g", F.col("_before") + F.col("_rn"))
-            .withColumn("_new", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_ms * 1000)))
+            .withColumn("_new", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us)))
     start = F.when(F.col("_new"), F.struct(F.col("_t").alias("t"), F.col("_g").alias("g")))
     step = step.withColumn("_start_local", F.last(start, ignorenulls=True).over(w.rowsBetween(_UNB, 0)))
     starts = (step.groupBy(*kb).agg(F.max(start).alias("_last_start"))

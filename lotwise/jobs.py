@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import bundles, costing, expiry, sales, stock
+from lotwise.functions.ids import max_id
+from lotwise.operators import bundles, catalog, costing, expiry, purchasing, sales, scans, staff, stock
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
@@ -138,7 +139,6 @@ def expiring_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.functions.ids import max_id
     t = Tables(spark, data_dir)
     expiring = expiry.expiring_lots(t.lots, business_date(spark))
     return expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
@@ -292,3 +292,114 @@ def price_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     candidates = bundles.bundle_candidates(t.alerts, t.lots, t.products, t.category_rules)
     return bundles.price_bundles(candidates, t.alerts, t.lots, t.products)
+
+
+# Purchase intake ---------------------------------------------------------------
+
+def normalize_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.normalize_purchases(Tables(spark, data_dir).purchase_lines)
+
+
+def _verdicts(t: Tables) -> tuple[DataFrame, DataFrame]:
+    normalized = purchasing.normalize_purchases(t.purchase_lines)
+    return normalized, purchasing.validate_purchases(t.purchases, normalized, t.products)
+
+
+def validate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _verdicts(Tables(spark, data_dir))[1]
+
+
+def apply_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    normalized, verdicts = _verdicts(t)
+    return purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, verdicts))
+
+
+def receive_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    normalized, verdicts = _verdicts(t)
+    return purchasing.receive_lots(purchasing.accepted_lines(normalized, verdicts), t.purchases,
+                                   business_date(spark), max_id(t.lots, "lot_id"))
+
+
+# Catalog and suppliers ---------------------------------------------------------
+
+def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.audit_catalog(Tables(spark, data_dir).products)
+
+
+def search_term(spark: SparkSession) -> str:
+    """Search text of a run: ``lotwise.search_term`` or 'salon'."""
+    return spark.conf.get("lotwise.search_term", None) or "salon"
+
+
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    view = stock.warehouse_view(t.lots, t.products, business_date(spark))
+    return catalog.search_report(view, search_term(spark))
+
+
+def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.supplier_directory(Tables(spark, data_dir).suppliers)
+
+
+def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.load_suppliers(Tables(spark, data_dir).suppliers)
+
+
+# Scans -----------------------------------------------------------------------
+
+def _valid_reads(t: Tables) -> DataFrame:
+    return scans.valid_reads(scans.clean_scans(t.scan_reads))
+
+
+def clean_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.clean_scans(Tables(spark, data_dir).scan_reads)
+
+
+def scan_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.scan_consensus(_valid_reads(Tables(spark, data_dir)))
+
+
+def accept_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.accept_scans(_valid_reads(Tables(spark, data_dir)))
+
+
+def throttle_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.throttle_scans(Tables(spark, data_dir).scan_reads)
+
+
+def distinct_codes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.distinct_codes_approx(_valid_reads(Tables(spark, data_dir)))
+
+
+def _lookup(t: Tables, codes: DataFrame) -> DataFrame:
+    return catalog.lookup_barcodes(
+        codes, t.products, stock.stock_on_hand(t.products, t.lots),
+        expiry.pending_alert_counts(t.alerts, t.lots, t.products), catalog.audit_catalog(t.products),
+        stock.fefo_next_lot(t.products, t.lots))
+
+
+def lookup_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _lookup(t, _valid_reads(t))
+
+
+def register_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalog.register_barcodes(_valid_reads(t), t.products, max_id(t.products, "product_id"))
+
+
+# Staff -----------------------------------------------------------------------
+
+def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.load_staff(Tables(spark, data_dir).staff_signups)
+
+
+def _staff_records(t: Tables) -> DataFrame:
+    signups = t.staff_signups
+    return staff.staff_records(signups, staff.load_staff(signups))
+
+
+def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.staff_roster(_staff_records(Tables(spark, data_dir)))
