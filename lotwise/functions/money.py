@@ -48,9 +48,13 @@ def div_trunc(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(d != 0, F.when(F.signum(n) * F.signum(d) < 0, -mag).otherwise(mag))
 
 
-def from_units(units: Column, dtype: str = "decimal(10,2)", scale: int = 2) -> Column:
-    """Whole 10^-scale units back to a decimal amount (exact)."""
-    return (units.cast(WIDE) / F.lit(10 ** scale)).cast(dtype)
+def from_units(units: Column, dtype: str = "decimal(10,2)", scale: int = 2, safe: bool = False) -> Column:
+    """Whole 10^-scale units back to a decimal amount (exact).
+
+    A value too wide for ``dtype`` fails the job, or is NULL with ``safe``.
+    """
+    value = units.cast(WIDE) / F.lit(10 ** scale)
+    return value.try_cast(dtype) if safe else value.cast(dtype)
 
 
 def ratio_half_up(numerator: Column, denominator: Column, dtype: str = "decimal(10,2)") -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.functions.ids import max_id
 from lotwise.operators import bundles, catalog, costing, expiry, purchasing, sales, scans, staff, stock
+from lotwise.plans import batches, nightly
+from lotwise.plans.publish import Run
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
@@ -403,3 +405,55 @@ def _staff_records(t: Tables) -> DataFrame:
 
 def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.staff_roster(_staff_records(Tables(spark, data_dir)))
+
+
+# Published batches ---------------------------------------------------------------
+
+def _run(spark: SparkSession, label: str) -> Run:
+    folder = output_folder(spark, label)
+    return Run(spark, folder, "run")
+
+
+def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.nightly_close(Tables(spark, data_dir), output_folder(spark, "nightly"), business_date(spark))
+
+
+def nightly_close_cli(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.nightly_close_cli(Tables(spark, data_dir), output_folder(spark, "nightly"), business_date(spark))
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = nightly.nightly_frames(Tables(spark, data_dir), business_date(spark))
+    return nightly.control_totals(frames["costs"], frames["expiring"], frames["new_alerts"])
+
+
+def sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.sales_batch(Tables(spark, data_dir), _run(spark, "sales_batch"))
+
+
+def purchase_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.purchase_intake(Tables(spark, data_dir), _run(spark, "purchase_intake"), business_date(spark))
+
+
+def expiry_offer_builder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.expiry_offers(Tables(spark, data_dir), _run(spark, "expiry_offers"))
+
+
+def offer_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.offer_document_load(Tables(spark, data_dir), _run(spark, "offer_documents"))
+
+
+def cost_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.cost_history_load(Tables(spark, data_dir), _run(spark, "cost_history"), business_date(spark))
+
+
+def staff_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.staff_onboarding(Tables(spark, data_dir), _run(spark, "staff"))
+
+
+def supplier_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.supplier_onboarding(Tables(spark, data_dir), _run(spark, "suppliers"))
+
+
+def sales_feed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.sales_feed_margins(Tables(spark, data_dir), _run(spark, "sales_feed"))

@@ -116,7 +116,7 @@ def sales_margins(feed: DataFrame, legacy: bool = False) -> DataFrame:
     return valid.select(
         "path", "line_no",
         (F.col("cost") * F.col("quantity")).cast("decimal(22,2)").alias("total_cost"),
-        from_units(hundredths, "decimal(9,2)").alias("margin_pct"),
+        from_units(hundredths, "decimal(9,2)", safe=True).alias("margin_pct"),
     )
 
 

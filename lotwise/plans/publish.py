@@ -1,0 +1,63 @@
+"""Publishing several tables as one run.
+
+Parquet tables cannot be updated in place, and a batch changes several of
+them together (products, price history, alerts). A run therefore writes
+every table into its own folder and writes a commit marker last; readers
+only trust committed runs. A run folder keyed by its business date makes
+a rerun for the same date a no-op. This assumes one writer per folder.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+class Run:
+    """One publication: ``<root>/<name>`` with a table per sub-folder."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.folder = os.path.join(root, name)
+
+    def path(self, table: str) -> str:
+        return os.path.join(self.folder, table)
+
+    @property
+    def committed(self) -> bool:
+        return exists(self.spark, os.path.join(self.folder, MARKER))
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write one table of the run (replacing a partial earlier attempt) and read it back."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(table))
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def commit(self, summary: dict | None = None) -> None:
+        """Mark the run complete; written last, so a crash before it leaves the run invisible."""
+        fs, p = _fs(self.spark, os.path.join(self.folder, MARKER))
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(json.dumps(summary or {}, default=str).encode("utf-8")))
+        finally:
+            stream.close()
