@@ -457,3 +457,43 @@ def supplier_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_feed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.sales_feed_margins(Tables(spark, data_dir), _run(spark, "sales_feed"))
+
+
+# Streams -----------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    folder = output_folder(spark, label)
+    return f"{folder}/out", f"{folder}/checkpoint"
+
+
+def hourly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import windows
+    out, checkpoint = _stream_folders(spark, "hourly_demand")
+    requests = windows.read_stream(spark, f"{data_dir}/sale_requests.parquet", "sale_requests")
+    return windows.run_window_counts(windows.hourly_demand(requests), ["product_id", "window_start"],
+                                     windows.HOURLY_SCHEMA, out, checkpoint)
+
+
+def device_scan_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import windows
+    out, checkpoint = _stream_folders(spark, "scan_quality")
+    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
+    return windows.run_window_counts(windows.device_quality(reads), ["device_id", "window_start"],
+                                     windows.QUALITY_SCHEMA, out, checkpoint)
+
+
+def sales_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import ledger, windows
+    t = Tables(spark, data_dir)
+    out, checkpoint = _stream_folders(spark, "sales_ledger")
+    requests = windows.read_stream(spark, f"{data_dir}/sale_requests.parquet", "sale_requests")
+    return ledger.run_sales_ledger(requests, t.products, t.lots, out, checkpoint)
+
+
+def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import checkout, windows
+    t = Tables(spark, data_dir)
+    out, checkpoint = _stream_folders(spark, "scan_checkout")
+    facts = checkout.catalog_facts(lambda codes: _lookup(t, codes), t.products)
+    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
+    return checkout.run_scan_checkout(reads, facts, t.products, out, checkpoint)
