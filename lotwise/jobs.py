@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.functions.ids import max_id
-from lotwise.operators import bundles, catalog, costing, expiry, purchasing, sales, scans, staff, stock
+from lotwise.operators import bundles, catalog, costing, expiry, forecast, purchasing, sales, scans, staff, stock
 from lotwise.plans import batches, nightly
 from lotwise.plans.publish import Run
 from lotwise.session import run_folder
@@ -196,6 +196,14 @@ def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_sellers(_allocations(t), t.products)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = Tables(spark, data_dir).sale_requests
+    start = forecast.forecast_start(requests)
+    if start is None:
+        return spark.createDataFrame([], "product_id bigint, day date, forecast_units double")
+    return forecast.demand_forecast(requests, start)
+
+
 def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.slow_movers(t.products, t.lots, t.sale_requests, business_date(spark))
