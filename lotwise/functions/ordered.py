@@ -87,17 +87,20 @@ def next_at_or_after(events: DataFrame, keys: list[str], pos: str, block: int,
     holds at most ``block`` such rows: the per-block window stays bounded
     however large a key is.
     """
-    blk = F.floor(F.col(pos) / F.lit(block))
+    blk = F.call_function("div", F.col(pos).cast("bigint"), F.lit(block).cast("bigint"))
     base = events.withColumn("_blk", blk)
     kb = [*keys, "_blk"]
-    w = Window.partitionBy(*kb).orderBy(pos).rangeBetween(0, _UNF)
+    # Descending order with a growing frame (peers included): Spark updates
+    # it incrementally, where a frame reaching "unbounded following" would
+    # be re-aggregated for every row.
+    w = Window.partitionBy(*kb).orderBy(F.col(pos).desc()).rangeBetween(_UNB, 0)
     local = base
     for src, dst in lookups.items():
-        local = local.withColumn(f"_l_{dst}", F.first(src, ignorenulls=True).over(w))
+        local = local.withColumn(f"_l_{dst}", F.last(src, ignorenulls=True).over(w))
     firsts = base.groupBy(*kb).agg(*[F.min_by(src, F.when(F.col(src).isNotNull(), F.col(pos)))
                                      .alias(f"_f_{dst}") for src, dst in lookups.items()])
-    sw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(1, _UNF)
-    carry = firsts.select(*kb, *[F.first(f"_f_{dst}", ignorenulls=True).over(sw).alias(f"_c_{dst}")
+    sw = Window.partitionBy(*keys).orderBy(F.col("_blk").desc()).rowsBetween(_UNB, -1)
+    carry = firsts.select(*kb, *[F.last(f"_f_{dst}", ignorenulls=True).over(sw).alias(f"_c_{dst}")
                                  for dst in lookups.values()])
     out = local.join(carry, kb)
     for dst in lookups.values():

@@ -66,3 +66,20 @@ def forecast_error(forecast: DataFrame, requests: DataFrame) -> float:
     """Total absolute error of a forecast against the actual daily units."""
     joined = forecast.join(daily_units(requests), ["product_id", "day"], "left").fillna(0, ["units"])
     return float(joined.agg(F.sum(F.abs(F.col("forecast_units") - F.col("units")))).first()[0] or 0.0)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+DEMAND_FORECAST_SQL = """
+WITH r AS (SELECT product_id, quantity, CAST(timezone('UTC', ts) AS DATE) AS day
+           FROM (SELECT DISTINCT ON (request_id) * FROM sale_requests ORDER BY request_id) WHERE quantity > 0),
+c AS (SELECT CAST(MAX(day) - INTERVAL 13 DAY AS DATE) AS start FROM r),
+d AS (SELECT r.product_id, r.day, SUM(r.quantity) AS units FROM r, c
+      WHERE r.day >= c.start - INTERVAL 28 DAY AND r.day < c.start GROUP BY 1, 2),
+g AS (SELECT p.product_id, CAST(s.day AS DATE) AS day FROM (SELECT DISTINCT product_id FROM d) p,
+      c, generate_series(c.start - INTERVAL 28 DAY, c.start - INTERVAL 1 DAY, INTERVAL 1 DAY) s(day)),
+m AS (SELECT g.product_id, median(COALESCE(d.units, 0)) AS level FROM g LEFT JOIN d USING (product_id, day)
+      GROUP BY g.product_id)
+SELECT m.product_id, CAST(f.day AS DATE) AS day, CAST(greatest(m.level, 0) AS DOUBLE) AS forecast_units
+FROM m, c, generate_series(c.start, c.start + INTERVAL 13 DAY, INTERVAL 1 DAY) f(day)
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.ordered import next_at_or_after, running_total
 from lotwise.functions.text import category_key
+from lotwise.session import checkpoint_root
 
 # Lots are bucketed by (undated, expiry, block of lot ids); requests by the
 # second of their timestamp; positions by blocks of units.
@@ -61,14 +62,18 @@ def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
         F.floor(F.col("lot_id") / F.lit(lot_id_block)).alias("_lot_block"))
     lot_pos = running_total(stock, ["product_id"], ["_undated", "_expiry", "lot_id"],
                             ["_undated", "_expiry", "_lot_block"], "quantity", "_end")
+    checkpoint_root(requests.sparkSession)
+    # Positions feed the matching, the stock totals and the shortfall: they
+    # are checkpointed once to the shared checkpoint folder, which also cuts
+    # the lineage a lost executor would have to replay.
     lot_pos = lot_pos.select("product_id", "lot_id", "unit_cost", F.col("_end").cast("bigint").alias("l_end"),
-                             (F.col("_end") - F.col("quantity")).cast("bigint").alias("l_start"))
+                             (F.col("_end") - F.col("quantity")).cast("bigint").alias("l_start")).checkpoint()
 
     req_in = sellable.withColumn("_second", F.date_trunc("second", "ts"))
     req_pos = running_total(req_in, ["product_id"], ["ts", "request_id"], ["_second"], "quantity", "_end")
     req_pos = req_pos.select("product_id", "request_id", "quantity", "sale_price",
                              F.col("_end").cast("bigint").alias("r_end"),
-                             (F.col("_end") - F.col("quantity")).cast("bigint").alias("r_start"))
+                             (F.col("_end") - F.col("quantity")).cast("bigint").alias("r_start")).checkpoint()
 
     lot_struct = F.struct("lot_id", "unit_cost", "l_start", "l_end")
     req_struct = F.struct("request_id", "sale_price", "r_start", "r_end")
@@ -80,13 +85,14 @@ def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
     )
     matched = next_at_or_after(events, ["product_id"], "pos", position_block,
                                {"lot": "next_lot", "req": "next_req"})
-    # Each overlapping pair is emitted once, at the right end of the overlap.
-    from_lot = matched.filter(F.col("lot").isNotNull() & F.col("next_req").isNotNull()
-                              & (F.col("lot.l_end") < F.col("next_req.r_end"))) \
-        .select("product_id", F.col("lot").alias("l"), F.col("next_req").alias("r"))
-    from_req = matched.filter(F.col("req").isNotNull() & F.col("next_lot").isNotNull()) \
-        .select("product_id", F.col("next_lot").alias("l"), F.col("req").alias("r"))
-    pairs = from_lot.unionByName(from_req)
+    # Each overlapping pair is emitted once, at the right end of the overlap:
+    # by the lot when it ends first, else by the request.
+    by_lot = F.col("lot").isNotNull() & (F.col("lot.l_end") < F.col("next_req.r_end"))
+    pairs = (matched.select("product_id",
+                            F.when(F.col("lot").isNotNull(), F.col("lot")).otherwise(F.col("next_lot")).alias("l"),
+                            F.when(F.col("req").isNotNull(), F.col("req")).otherwise(F.col("next_req")).alias("r"),
+                            (F.col("req").isNotNull() | by_lot).alias("_emit"))
+             .filter(F.col("_emit") & F.col("l").isNotNull() & F.col("r").isNotNull()))
     units = (F.least("l.l_end", "r.r_end") - F.greatest("l.l_start", "r.r_start")).cast("int")
     allocated = (pairs.select(F.col("r.request_id").alias("request_id"), "product_id",
                               F.col("l.lot_id").alias("lot_id"), units.alias("units"),

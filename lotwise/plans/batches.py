@@ -119,3 +119,26 @@ def sales_feed_margins(t: Tables, run: Run) -> DataFrame:
     return valid.join(margins, ["path", "line_no"]).select(
         "path", "line_no", "code", "lot_code", "expiry", "cost", "price", "quantity", "total_cost",
         F.col("margin_pct").try_cast("decimal(7,2)").alias("margin_pct"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+COST_HISTORY_LOAD_SQL = f"""
+WITH p AS ({fixed_width.INGEST_COST_HISTORY_SQL}),
+n AS (SELECT product_id, {{as_of}} AS as_of, arg_max(avg_cost, path || lpad(CAST(line_no AS VARCHAR), 10, '0'))
+                                     AS avg_cost,
+             arg_max(markup_pct, path || lpad(CAST(line_no AS VARCHAR), 10, '0')) AS markup_pct,
+             'BATCH COBOL' AS origin
+      FROM p WHERE reject_reason IS NULL GROUP BY product_id)
+SELECT h.product_id, h.as_of, h.avg_cost, h.markup_pct, rtrim(h.origin) AS origin FROM price_history h
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.product_id = h.product_id AND n.as_of = h.as_of
+                                    AND n.origin = rtrim(h.origin))
+UNION ALL SELECT * FROM n
+"""
+
+SALES_FEED_MARGINS_SQL = f"""
+SELECT f.path, f.line_no, f.code, f.lot_code, f.expiry, f.cost, f.price, f.quantity, m.total_cost,
+       TRY_CAST(m.margin_pct AS DECIMAL(7,2)) AS margin_pct
+FROM ({fixed_width.INGEST_SALES_FEED_SQL}) f JOIN ({fixed_width.SALES_MARGINS_SQL}) m
+  ON m.path = f.path AND m.line_no = f.line_no
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import max_id
-from lotwise.functions.money import apply_markup
+from lotwise.functions.money import apply_markup, cents_sql, half_up_sql
 from lotwise.operators import costing, expiry, stock
 from lotwise.plans.publish import Run
 from lotwise.sources.tables import Tables
@@ -97,3 +97,28 @@ def nightly_close_cli(t: Tables, out_root: str, as_of: dt.date) -> DataFrame:
     run = run_nightly_close(t, out_root, as_of, CLI)
     return run.read("costs").select("product_id", F.lit(as_of).alias("as_of"), "avg_cost", "markup_pct",
                                     F.lit(CLI.origin).alias("origin"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+_COSTS_SQL = costing.WEIGHTED_AVERAGE_COST_SQL
+_MARKUP_SQL = cents_sql(half_up_sql(
+    "CAST(c.avg_cost * 100 AS HUGEINT) * (CAST(c.markup_pct * 100 AS HUGEINT) + 10000)", "10000"))
+
+NIGHTLY_CLOSE_SQL = f"""
+WITH c AS ({_COSTS_SQL})
+SELECT c.product_id, c.avg_cost, c.markup_pct, p.sale_price AS old_price,
+       CASE WHEN c.markup_pct IS NOT NULL THEN {_MARKUP_SQL} ELSE p.sale_price END AS new_price
+FROM c JOIN products p ON p.product_id = c.product_id
+"""
+
+NIGHTLY_CLOSE_CLI_SQL = f"""
+SELECT product_id, {{as_of}} AS as_of, avg_cost, markup_pct, 'COBOL_BATCH' AS origin FROM ({_COSTS_SQL})
+"""
+
+CONTROL_TOTALS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({_COSTS_SQL})) AS cost_records,
+       (SELECT COUNT(*) FROM ({expiry.EXPIRING_LOTS_SQL})) AS expiring_records,
+       (SELECT COUNT(DISTINCT e.lot_id) FROM ({expiry.EXPIRING_LOTS_SQL}) e
+        WHERE e.lot_id NOT IN (SELECT lot_id FROM alerts)) AS new_alerts
+"""

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders.
+"""Shared test fixtures: one local Spark session and the test data folders.
 
 TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 """
