@@ -11,6 +11,8 @@ another folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +29,6 @@ DEFAULT_AS_OF = dt.date(2026, 3, 20)
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """Where a job writes: below ``lotwise.output.dir`` if set, else a new run folder."""
-    import os
-    import uuid
     root = spark.conf.get("lotwise.output.dir", None)
     if root:
         return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
@@ -107,6 +107,16 @@ def expiry_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.expiry_days_quantiles(t.lots, t.products, business_date(spark))
 
 
+def lot_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.lot_aging(t.lots, t.products, business_date(spark))
+
+
+def shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.shrinkage_report(t.lots, t.products)
+
+
 # Costing ---------------------------------------------------------------------
 
 def weighted_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:

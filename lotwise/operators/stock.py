@@ -196,6 +196,32 @@ def expiry_days_quantiles(lots: DataFrame, products: DataFrame, as_of: dt.date,
                     F.col("q")[1].cast("int").alias("p50"), F.col("q")[2].cast("int").alias("p90")))
 
 
+def lot_aging(lots: DataFrame, products: DataFrame, as_of: dt.date, bucket_days: int = 30) -> DataFrame:
+    """Stock on hand by age since receipt, in ``bucket_days`` buckets, per category.
+
+    Slow rotation shows up here before it shows up as expired stock. Lots
+    received after ``as_of`` fall in negative buckets.
+    """
+    age = F.datediff(F.lit(as_of), F.col("received_date"))
+    bucket = F.floor(age / F.lit(bucket_days)).cast("int")
+    held = lots.filter(in_stock()).join(products.select("product_id", "category"), "product_id")
+    return (held.groupBy(category_key(F.col("category")).alias("category"), bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("lots"), F.sum("quantity").cast("bigint").alias("units"),
+                 F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("decimal(22,2)")
+                 .alias("cost_value"))
+            .select("category", "age_bucket", (F.col("age_bucket") * bucket_days).alias("age_from_days"),
+                    "lots", "units", "cost_value"))
+
+
+def shrinkage_report(lots: DataFrame, products: DataFrame) -> DataFrame:
+    """Oversold stock: lots below zero per product and zone, with the units and cost missing."""
+    short = lots.filter(F.col("quantity") < 0).join(products.select("product_id", "name"), "product_id")
+    return (short.groupBy("product_id", "name", location_zone(F.col("location")).alias("zone"))
+            .agg(F.count(F.lit(1)).alias("lots"), (-F.sum("quantity")).cast("bigint").alias("missing_units"),
+                 F.coalesce(-F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("decimal(22,2)")
+                 .alias("missing_cost")))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests. ``{as_of}``
 # stands for the business date literal.
 
@@ -309,3 +335,22 @@ SELECT e.supplier_id, rtrim(s.name) AS name, COUNT(*) AS lots,
 FROM e LEFT JOIN suppliers s ON s.supplier_id = e.supplier_id
 GROUP BY e.supplier_id, s.name
 """
+
+LOT_AGING_SQL = f"""
+SELECT {_CATEGORY_SQL} AS category, CAST(floor(({{as_of}} - l.received_date) / 30) AS INTEGER) AS age_bucket,
+       CAST(floor(({{as_of}} - l.received_date) / 30) AS INTEGER) * 30 AS age_from_days,
+       COUNT(*) AS lots, CAST(SUM(l.quantity) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(l.quantity * l.unit_cost), 0) AS DECIMAL(22,2)) AS cost_value
+FROM lots l JOIN products p ON p.product_id = l.product_id
+WHERE l.quantity > 0
+GROUP BY 1, 2
+"""
+
+SHRINKAGE_REPORT_SQL = """
+SELECT l.product_id, rtrim(p.name) AS name, upper(trim(split_part(rtrim(l.location), '-', 1))) AS zone,
+       COUNT(*) AS lots, CAST(-SUM(l.quantity) AS BIGINT) AS missing_units,
+       CAST(COALESCE(-SUM(l.quantity * l.unit_cost), 0) AS DECIMAL(22,2)) AS missing_cost
+FROM lots l JOIN products p ON p.product_id = l.product_id
+WHERE l.quantity < 0
+GROUP BY 1, 2, 3
+"""
