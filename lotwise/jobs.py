@@ -515,3 +515,17 @@ def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = checkout.catalog_facts(lambda codes: _lookup(t, codes), t.products)
     reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
     return checkout.run_scan_checkout(reads, facts, t.products, out, checkpoint)
+
+
+def scan_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import scan_rules, windows
+    out, checkpoint = _stream_folders(spark, "scan_consensus")
+    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
+    return scan_rules.run_rule(scan_rules.consensus_stream(spark, out), reads, checkpoint)
+
+
+def throttle_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lotwise.streaming import scan_rules, windows
+    out, checkpoint = _stream_folders(spark, "throttle")
+    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
+    return scan_rules.run_rule(scan_rules.throttle_stream(spark, out), reads, checkpoint)

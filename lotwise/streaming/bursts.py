@@ -1,0 +1,104 @@
+"""Settling per-key bursts of an event stream once no late event can change them.
+
+Rules such as the scanner's acceptance or the receiving-desk throttle
+depend on the order of a key's events, which arrive out of order up to the
+lateness allowance. Events wait in a pending set; a burst (events of a key
+with gaps up to ``gap_us``) is closed once its last event lies more than
+the gap behind the watermark (latest event time minus the allowance), so
+no admissible late event can join it. Closed bursts are handed to the same
+batch logic as the table form. When the input ends, the remaining bursts
+are closed by a provisional pass that the next micro-batch replaces.
+Pending events, the clock and outputs are epoch logs: a replayed
+micro-batch overwrites its own epoch and reads only earlier ones.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotwise.functions.ordered import sessionize
+from lotwise.streaming.epoch_log import EpochLog, run_to_end
+
+LATENESS = dt.timedelta(hours=12)
+CLOCK = "max_ts timestamp"
+
+
+class BurstStream:
+    """A stream processor for one burst rule.
+
+    ``prepare`` turns raw events into the rows the rule reads (it must keep
+    ``ts`` and the ``order`` column and drop nothing later needed);
+    ``settle`` turns closed bursts (rows carrying ``session_start``) into
+    output rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], order: str, gap_us: int,
+                 prepared_schema: str, output_schema: str,
+                 prepare: Callable[[DataFrame], DataFrame], settle: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.keys, self.order, self.gap_us = keys, order, gap_us
+        self.prepare, self.settle = prepare, settle
+        self.prepared_schema = prepared_schema
+        self.pending = EpochLog(spark, os.path.join(folder, "pending"), prepared_schema)
+        self.clock = EpochLog(spark, os.path.join(folder, "clock"), CLOCK)
+        self.output = EpochLog(spark, os.path.join(folder, "output"), output_schema)
+        self.work = EpochLog(spark, os.path.join(folder, "bursts"),
+                             f"{prepared_schema}, session_start timestamp, session_pos bigint, _end timestamp")
+
+    def _previous(self, log: EpochLog, epoch: int) -> DataFrame:
+        rows = log.before(epoch)
+        last = rows.agg(F.max("epoch")).first()[0]
+        return (rows.filter(F.col("epoch") == last) if last is not None else rows).drop("epoch")
+
+    def closed_bursts(self, batch: DataFrame, epoch: int, final: bool = False) -> DataFrame:
+        """Record the clock and pending set of ``epoch``; return its closed bursts.
+
+        The sessionized events are written once per epoch and read back, so
+        the pending set, the clock and the closed bursts share one pass.
+        """
+        before = self._previous(self.clock, epoch).first()
+        max_before = before.max_ts if before else None
+        incoming = self.prepare(batch)
+        if max_before is not None:
+            incoming = incoming.filter(F.col("ts") >= F.lit(max_before - LATENESS))
+        events = (self._previous(self.pending, epoch).unionByName(incoming)
+                  .dropDuplicates([self.order]))
+        bursts = sessionize(events, self.keys, "ts", self.order, self.gap_us)
+        ends = bursts.groupBy(*self.keys, "session_start").agg(F.max("ts").alias("_end"))
+        self.work.write(bursts.join(ends, [*self.keys, "session_start"]), epoch)
+        bursts = self.work.read().filter(F.col("epoch") == epoch).drop("epoch")
+        newest = bursts.agg(F.max("_end")).first()[0]
+        known = [t for t in (max_before, newest) if t is not None]
+        max_ts = max(known) if known else None
+        self.clock.write(self.spark.createDataFrame([(max_ts,)], CLOCK), epoch)
+        if final or max_ts is None:
+            closed = F.lit(True)
+        else:
+            cutoff = max_ts - LATENESS - dt.timedelta(microseconds=self.gap_us)
+            closed = F.col("_end") < F.lit(cutoff)
+        self.pending.write(bursts.filter(~closed).select(*events.columns), epoch)
+        return bursts.filter(closed).drop("_end")
+
+    def process(self, batch: DataFrame, epoch: int, final: bool = False) -> None:
+        self.output.write(self.settle(self.closed_bursts(batch, epoch, final)), epoch)
+
+    def next_epoch(self) -> int:
+        last = self.clock.read().agg(F.max("epoch")).first()[0]
+        return 0 if last is None else last + 1
+
+    def result(self) -> DataFrame:
+        return self.output.read().drop("epoch")
+
+
+def run_bursts(job: BurstStream, events: DataFrame, checkpoint: str, empty: DataFrame) -> DataFrame:
+    """Run ``job`` over the available events, close the remaining bursts, return the output."""
+    query = (events.writeStream.foreachBatch(job.process)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(query)
+    job.process(empty, job.next_epoch(), final=True)
+    return job.result()

@@ -1,0 +1,53 @@
+"""The scanner rules as streams: read consensus, handheld acceptance, receiving-desk throttle.
+
+Each is the batch rule of :mod:`lotwise.operators.scans` applied to bursts
+that the stream has closed (see :mod:`lotwise.streaming.bursts`); the final
+result over a table read as a stream equals the batch form.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotwise.operators import scans
+from lotwise.schemas import TABLES
+from lotwise.streaming.bursts import BurstStream, run_bursts
+
+VALID = "read_id bigint, device_id bigint, code string, ts timestamp"
+CONSENSUS = "device_id bigint, code string, session_start timestamp, confirmed_at timestamp, reads bigint"
+
+
+def _valid(batch: DataFrame) -> DataFrame:
+    return scans.valid_reads(scans.clean_scans(batch))
+
+
+def _consensus(bursts: DataFrame) -> DataFrame:
+    return (bursts.groupBy("device_id", "code", "session_start")
+            .agg(F.min(F.when(F.col("session_pos") == scans.MIN_READS, F.col("ts"))).alias("confirmed_at"),
+                 F.count(F.lit(1)).alias("reads"))
+            .filter(F.col("reads") >= scans.MIN_READS))
+
+
+def consensus_stream(spark: SparkSession, folder: str) -> BurstStream:
+    return BurstStream(spark, folder, ["device_id", "code"], "read_id", scans.CONSENSUS_GAP_MS * 1000, VALID,
+                       CONSENSUS, _valid, _consensus)
+
+
+def acceptance_stream(spark: SparkSession, folder: str) -> BurstStream:
+    return BurstStream(spark, folder, ["device_id"], "read_id", scans.CONSENSUS_GAP_MS * 1000, VALID,
+                       scans.ACCEPT_SCHEMA, _valid, scans.accept_bursts)
+
+
+def _usable(batch: DataFrame) -> DataFrame:
+    return scans.throttle_input(batch)
+
+
+def throttle_stream(spark: SparkSession, folder: str) -> BurstStream:
+    return BurstStream(spark, folder, ["device_id"], "read_id", scans.THROTTLE_GAP_MS * 1000 - 1, VALID,
+                       scans.THROTTLE_SCHEMA, _usable, scans.throttle_bursts)
+
+
+def run_rule(job: BurstStream, reads: DataFrame, checkpoint: str) -> DataFrame:
+    empty = reads.sparkSession.createDataFrame([], TABLES["scan_reads"])
+    return run_bursts(job, reads, checkpoint, empty)
