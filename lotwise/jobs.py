@@ -320,25 +320,25 @@ def normalize_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.normalize_purchases(Tables(spark, data_dir).purchase_lines)
 
 
-def _verdicts(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _decisions(t: Tables) -> tuple[DataFrame, DataFrame]:
     normalized = purchasing.normalize_purchases(t.purchase_lines)
     return normalized, purchasing.validate_purchases(t.purchases, normalized, t.products)
 
 
 def validate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _verdicts(Tables(spark, data_dir))[1]
+    return _decisions(Tables(spark, data_dir))[1]
 
 
 def apply_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    normalized, verdicts = _verdicts(t)
-    return purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, verdicts))
+    normalized, decisions = _decisions(t)
+    return purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, decisions))
 
 
 def receive_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    normalized, verdicts = _verdicts(t)
-    return purchasing.receive_lots(purchasing.accepted_lines(normalized, verdicts), t.purchases,
+    normalized, decisions = _decisions(t)
+    return purchasing.receive_lots(purchasing.accepted_lines(normalized, decisions), t.purchases,
                                    business_date(spark), max_id(t.lots, "lot_id"))
 
 

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.dates import utc_date
 from lotwise.operators.sales import unique_requests
 
 HISTORY_DAYS = 28
@@ -24,13 +25,13 @@ HORIZON_DAYS = 14
 def daily_units(requests: DataFrame) -> DataFrame:
     """Units requested per product and UTC day (repeated ids once, quantity > 0 only)."""
     return (unique_requests(requests).filter(F.col("quantity") > 0)
-            .groupBy("product_id", F.to_date("ts").alias("day"))
+            .groupBy("product_id", utc_date("ts").alias("day"))
             .agg(F.sum("quantity").cast("bigint").alias("units")))
 
 
 def forecast_start(requests: DataFrame, horizon_days: int = HORIZON_DAYS) -> dt.date | None:
     """The first forecast day: the last request day minus ``horizon_days - 1`` (one scalar)."""
-    last = unique_requests(requests).filter(F.col("quantity") > 0).agg(F.max(F.to_date("ts"))).first()[0]
+    last = unique_requests(requests).filter(F.col("quantity") > 0).agg(F.max(utc_date("ts"))).first()[0]
     return None if last is None else last - dt.timedelta(days=horizon_days - 1)
 
 

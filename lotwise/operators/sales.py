@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.dates import utc_date, utc_midnight
 from lotwise.functions.ordered import next_at_or_after, running_total
 from lotwise.functions.text import category_key
 from lotwise.session import checkpoint_root
@@ -187,7 +188,7 @@ def daily_sales_report(allocations: DataFrame, requests: DataFrame, products: Da
               .join(unique_requests(requests).select("request_id", "ts"), "request_id")
               .join(lots.select("lot_id", "supplier_id"), "lot_id")
               .join(products.select("product_id", "category"), "product_id"))
-    report = filled.groupBy(F.to_date("ts").alias("day"), category_key(F.col("category")).alias("category"),
+    report = filled.groupBy(utc_date("ts").alias("day"), category_key(F.col("category")).alias("category"),
                             "supplier_id").agg(
         F.count_distinct("request_id").alias("requests"),
         F.sum("units").cast("bigint").alias("units"),
@@ -213,8 +214,8 @@ def top_sellers(allocations: DataFrame, products: DataFrame, k: int = 5) -> Data
 def slow_movers(products: DataFrame, lots: DataFrame, requests: DataFrame, as_of: dt.date,
                 days: int = 30) -> DataFrame:
     """Products with stock that no request asked for in [as_of - days, as_of)."""
-    start = F.to_timestamp(F.lit(as_of - dt.timedelta(days=days)))
-    end = F.to_timestamp(F.lit(as_of))
+    start = utc_midnight(as_of - dt.timedelta(days=days))
+    end = utc_midnight(as_of)
     asked = unique_requests(requests).filter((F.col("quantity") > 0) & (F.col("ts") < end))
     per_product = asked.groupBy("product_id").agg(
         F.max("ts").alias("last_request_ts"),

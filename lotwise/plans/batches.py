@@ -31,9 +31,9 @@ def sales_batch(t: Tables, run: Run, per_unit: bool = False) -> DataFrame:
 def purchase_intake(t: Tables, run: Run, as_of: dt.date) -> DataFrame:
     """Normalise and validate purchases, add one lot per accepted line, update prices."""
     normalized = run.write("normalized_lines", purchasing.normalize_purchases(t.purchase_lines))
-    verdicts = run.write("verdicts", purchasing.validate_purchases(t.purchases, normalized, t.products))
-    run.write("quarantine", verdicts.filter(~F.col("accepted")))
-    lines = purchasing.accepted_lines(normalized, verdicts)
+    decisions = run.write("decisions", purchasing.validate_purchases(t.purchases, normalized, t.products))
+    run.write("quarantine", decisions.filter(~F.col("accepted")))
+    lines = purchasing.accepted_lines(normalized, decisions)
     received = run.write("received", purchasing.receive_lots(lines, t.purchases, as_of, max_id(t.lots, "lot_id")))
     run.write("lots", t.lots.unionByName(purchasing.new_lot_rows(received)))
     run.write("products", purchasing.apply_purchase_prices(t.products, lines))
@@ -86,9 +86,9 @@ def cost_history_load(t: Tables, run: Run, as_of: dt.date, origin: str = costing
 
 def staff_onboarding(t: Tables, run: Run) -> DataFrame:
     """Split sign-ups into persons and users; publish the employee roster."""
-    verdicts = run.write("verdicts", staff.load_staff(t.staff_signups))
-    run.write("quarantine", verdicts.filter(~F.col("accepted")))
-    records = run.write("records", staff.staff_records(t.staff_signups, verdicts))
+    decisions = run.write("decisions", staff.load_staff(t.staff_signups))
+    run.write("quarantine", decisions.filter(~F.col("accepted")))
+    records = run.write("records", staff.staff_records(t.staff_signups, decisions))
     run.write("persons", staff.persons(records))
     run.write("users", staff.users(records))
     roster = staff.staff_roster(records).select("person_id", "signup_id", "name", "phone", "status")
@@ -98,9 +98,9 @@ def staff_onboarding(t: Tables, run: Run) -> DataFrame:
 
 def supplier_onboarding(t: Tables, run: Run) -> DataFrame:
     """Accept suppliers with a new tax number; publish the directory."""
-    verdicts = run.write("verdicts", catalog.load_suppliers(t.suppliers))
-    run.write("quarantine", verdicts.filter(~F.col("accepted")))
-    accepted = run.write("suppliers", catalog.onboarded_suppliers(t.suppliers, verdicts))
+    decisions = run.write("decisions", catalog.load_suppliers(t.suppliers))
+    run.write("quarantine", decisions.filter(~F.col("accepted")))
+    accepted = run.write("suppliers", catalog.onboarded_suppliers(t.suppliers, decisions))
     run.commit()
     return accepted.orderBy("name", "supplier_id")
 

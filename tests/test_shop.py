@@ -161,8 +161,8 @@ def test_purchase_lines_reject_whole_purchase(spark, shop):
     assert rows[(2, 1)].bad_number and rows[(2, 1)].bad_date and rows[(2, 1)].name == "Chips XL"
     assert rows[(3, 1)].quantity == 0 and rows[(3, 1)].markup_pct is None and rows[(3, 1)].no_date
     assert rows[(5, 1)].expiry_date is None and not rows[(5, 1)].bad_date
-    verdicts = {r.purchase_id: r.reason for r in purchasing.validate_purchases(purchases, norm, products).collect()}
-    assert verdicts == {1: "no_quantity", 2: "bad_number", 3: "no_quantity", 4: "unknown_product", 5: None,
+    decisions = {r.purchase_id: r.reason for r in purchasing.validate_purchases(purchases, norm, products).collect()}
+    assert decisions == {1: "no_quantity", 2: "bad_number", 3: "no_quantity", 4: "unknown_product", 5: None,
                         6: "no_supplier", 7: "no_lines"}
     accepted = purchasing.accepted_lines(norm, purchasing.validate_purchases(purchases, norm, products))
     updated = {r.product_id: r for r in purchasing.apply_purchase_prices(products, accepted).collect()}
