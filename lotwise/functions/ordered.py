@@ -37,7 +37,7 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column | str], buc
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_us: int,
-               bucket_ms: int = 3_600_000) -> DataFrame:
+               bucket_ms: int = 60_000) -> DataFrame:
     """Split each key's rows, ordered by (ts, tiebreak), into gap sessions.
 
     A row starts a new session when it comes more than ``gap_us``
@@ -45,7 +45,8 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_us: i
     stays in). Adds
     ``session_start`` (ts of the session's first row) and ``session_pos``
     (1-based position inside the session). Buckets are ``bucket_ms`` of
-    event time.
+    event time: a minute bounds a bucket by a key's reads per minute and
+    the stitching summary by one row per minute with reads.
     """
     t = F.unix_micros(F.col(ts))
     base = df.withColumn("_t", t).withColumn("_b", F.call_function("div", F.col("_t"), F.lit(bucket_ms * 1000)))

@@ -27,11 +27,15 @@ from lotwise.sources.tables import Tables
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
 
 
-def output_folder(spark: SparkSession, label: str) -> str:
-    """Where a job writes: below ``lotwise.output.dir`` if set, else a new run folder."""
+def output_folder(spark: SparkSession, label: str, stable: bool = False) -> str:
+    """Where a job writes: below ``lotwise.output.dir`` if set, else a new run folder.
+
+    ``stable`` folders keep their name across runs (``<output.dir>/<label>``),
+    for jobs whose runs are keyed and idempotent, such as the nightly close.
+    """
     root = spark.conf.get("lotwise.output.dir", None)
     if root:
-        return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+        return os.path.join(root, label if stable else f"{label}-{uuid.uuid4().hex[:12]}")
     return run_folder(spark, label)
 
 
@@ -433,11 +437,13 @@ def _run(spark: SparkSession, label: str) -> Run:
 
 
 def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nightly.nightly_close(Tables(spark, data_dir), output_folder(spark, "nightly"), business_date(spark))
+    return nightly.nightly_close(Tables(spark, data_dir), output_folder(spark, "nightly", stable=True),
+                                 business_date(spark))
 
 
 def nightly_close_cli(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nightly.nightly_close_cli(Tables(spark, data_dir), output_folder(spark, "nightly"), business_date(spark))
+    return nightly.nightly_close_cli(Tables(spark, data_dir), output_folder(spark, "nightly", stable=True),
+                                     business_date(spark))
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
