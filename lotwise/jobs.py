@@ -15,6 +15,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.functions.ids import max_id
 from lotwise.operators import bundles, catalog, costing, expiry, forecast, purchasing, sales, scans, staff, stock
@@ -39,6 +40,21 @@ def output_folder(spark: SparkSession, label: str, stable: bool = False) -> str:
     return run_folder(spark, label)
 
 
+def publish(spark: SparkSession, table: str, df: DataFrame, mode: str = "append",
+            partition_by: list[str] | None = None) -> None:
+    """Write a job's table: ``<lotwise.output.dir>/<table>`` when set, else a new run folder.
+
+    ``append`` adds rows (new alerts, lots, products); ``overwrite`` replaces
+    the table (repriced products, depleted lots); with ``partition_by`` and
+    dynamic partition overwrite only the partitions written are replaced
+    (one day of price history).
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(output_folder(spark, table, stable=True))
+
+
 def dialect(spark: SparkSession) -> str:
     """Flat-file dialect of a run: ``lotwise.dialect`` or zero_comma."""
     return spark.conf.get("lotwise.dialect", None) or fixed_width.ZERO_COMMA
@@ -131,13 +147,17 @@ def weighted_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
-    return costing.reprice_products(t.products, costs)
+    prices = costing.reprice_products(t.products, costs)
+    publish(spark, "products", costing.repriced_catalog(t.products, prices), "overwrite")
+    return prices
 
 
 def append_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
-    return costing.append_price_history(t.price_history, costs, business_date(spark))
+    history = costing.append_price_history(t.price_history, costs, business_date(spark))
+    publish(spark, "price_history", history, "overwrite", partition_by=["as_of"])
+    return history
 
 
 def history_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +177,9 @@ def expiring_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     expiring = expiry.expiring_lots(t.lots, business_date(spark))
-    return expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
+    new = expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
+    publish(spark, "alerts", new.select("alert_id", "lot_id", "status"))
+    return new
 
 
 def alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +214,18 @@ def allocate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deplete_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return sales.deplete_lots(t.lots, _allocations(t))
+    allocations = _allocations(t)
+    publish(spark, "lots", sales.depleted_table(t.lots, allocations), "overwrite")
+    return sales.deplete_lots(t.lots, allocations)
 
 
 def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return sales.post_sales(_allocations(t), t.sale_requests)
+    allocations = _allocations(t)
+    headers = sales.post_sales(allocations, t.sale_requests)
+    publish(spark, "sales", headers.select("sale_id", "user_id", "subtotal", "total"))
+    publish(spark, "sale_lines", sales.sale_lines(allocations))
+    return headers
 
 
 def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +261,9 @@ def export_cost_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cost extract of the in-stock lots; return its records."""
     t = Tables(spark, data_dir)
     records = fixed_width.cost_extract_records(stock.cost_inputs(t.lots, t.products), dialect(spark))
-    fixed_width.write_records(records, output_folder(spark, "cost_extract"), ["product_id", "lot_id"])
+    folder = output_folder(spark, "cost_extract")
+    fixed_width.write_records(records, folder, ["product_id", "lot_id"])
+    fixed_width.cost_extract_rejects(stock.cost_inputs(t.lots, t.products)).write.parquet(f"{folder}_rejects")
     return records
 
 
@@ -247,8 +277,12 @@ def export_lot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one cost history record per costed product; return the records."""
-    records = fixed_width.cost_history_records(_costs(Tables(spark, data_dir)))
-    fixed_width.write_records(records, output_folder(spark, "cost_history"), ["product_id"])
+    costs = _costs(Tables(spark, data_dir))
+    records = fixed_width.cost_history_records(costs)
+    folder = output_folder(spark, "cost_history")
+    fixed_width.write_records(records, folder, ["product_id"])
+    costs.filter("markup_pct IS NULL").withColumn("reject_reason", F.lit("no_markup")).write.parquet(
+        f"{folder}_rejects")
     return records
 
 
@@ -269,7 +303,10 @@ def export_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the margin report, one file per feed file; return the written records."""
     feed = fixed_width.ingest_sales_feed(Tables(spark, data_dir).inbox_lines)
     report = fixed_width.margin_report(feed, costing.sales_margins(feed))
-    fixed_width.write_report_per_file(report, output_folder(spark, "margin_report"))
+    folder = output_folder(spark, "margin_report")
+    fixed_width.write_report_per_file(report, folder)
+    report.filter("reject_reason IS NOT NULL").select("path", "line_no", "reject_reason").write.parquet(
+        f"{folder}_rejects")
     return report.filter("record IS NOT NULL").select("path", "line_no", "record")
 
 
@@ -336,14 +373,18 @@ def validate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     normalized, decisions = _decisions(t)
-    return purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, decisions))
+    updated = purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, decisions))
+    publish(spark, "products", updated, "overwrite")
+    return updated
 
 
 def receive_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     normalized, decisions = _decisions(t)
-    return purchasing.receive_lots(purchasing.accepted_lines(normalized, decisions), t.purchases,
-                                   business_date(spark), max_id(t.lots, "lot_id"))
+    received = purchasing.receive_lots(purchasing.accepted_lines(normalized, decisions), t.purchases,
+                                       business_date(spark), max_id(t.lots, "lot_id"))
+    publish(spark, "lots", purchasing.new_lot_rows(received))
+    return received
 
 
 # Catalog and suppliers ---------------------------------------------------------
@@ -368,7 +409,11 @@ def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.load_suppliers(Tables(spark, data_dir).suppliers)
+    t = Tables(spark, data_dir)
+    decisions = catalog.load_suppliers(t.suppliers)
+    accepted = t.suppliers.join(decisions.filter("accepted").select("supplier_id"), "supplier_id", "left_semi")
+    publish(spark, "suppliers", accepted)
+    return decisions
 
 
 # Scans -----------------------------------------------------------------------
@@ -411,13 +456,20 @@ def lookup_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return catalog.register_barcodes(_valid_reads(t), t.products, max_id(t.products, "product_id"))
+    new = catalog.register_barcodes(_valid_reads(t), t.products, max_id(t.products, "product_id"))
+    publish(spark, "products", new.select(t.products.columns))
+    return new
 
 
 # Staff -----------------------------------------------------------------------
 
 def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staff.load_staff(Tables(spark, data_dir).staff_signups)
+    signups = Tables(spark, data_dir).staff_signups
+    decisions = staff.load_staff(signups)
+    records = staff.staff_records(signups, decisions)
+    publish(spark, "persons", staff.persons(records))
+    publish(spark, "users", staff.users(records))
+    return decisions
 
 
 def _staff_records(t: Tables) -> DataFrame:
