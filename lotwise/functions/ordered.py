@@ -42,40 +42,50 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_us: i
 
     A row starts a new session when it comes more than ``gap_us``
     microseconds after the previous row of its key (exactly ``gap_us``
-    stays in). Adds
-    ``session_start`` (ts of the session's first row) and ``session_pos``
-    (1-based position inside the session). Buckets are ``bucket_ms`` of
-    event time: a minute bounds a bucket by a key's reads per minute and
-    the stitching summary by one row per minute with reads.
+    stays in). Adds ``session_start`` (ts of the session's first row) and
+    ``session_pos`` (1-based position inside the session). Buckets are
+    ``bucket_ms`` of event time: a minute bounds a bucket by a key's rows
+    per minute and the stitching summary by one row per minute with rows.
+
+    Inside a bucket every row but the first knows whether it starts a
+    session; the bucket summary (first and last time, row count, last
+    session start) resolves the first rows and carries the open session
+    into later buckets, so one window over summaries and one join suffice.
     """
-    t = F.unix_micros(F.col(ts))
-    base = df.withColumn("_t", t).withColumn("_b", F.call_function("div", F.col("_t"), F.lit(bucket_ms * 1000)))
+    base = (df.withColumn("_t", F.unix_micros(F.col(ts)))
+            .withColumn("_b", F.call_function("div", F.col("_t"), F.lit(bucket_ms * 1000))))
     kb = [*keys, "_b"]
     w = Window.partitionBy(*kb).orderBy("_t", tiebreak)
-    local = (base.withColumn("_prev_local", F.lag("_t").over(w))
-             .withColumn("_rn", F.row_number().over(w)))
-    summary = base.groupBy(*kb).agg(F.max("_t").alias("_bmax"), F.count(F.lit(1)).alias("_bn"))
+    local = base.withColumn("_prev", F.lag("_t").over(w)).withColumn("_rn", F.row_number().over(w))
+    inner_start = F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap_us),
+                         F.struct(F.col("_t").alias("t"), F.col("_rn").alias("rn")))
+    local = (local.withColumn("_ls", inner_start)
+             .withColumn("_fill", F.last("_ls", ignorenulls=True).over(w.rowsBetween(_UNB, 0))))
     sw = Window.partitionBy(*keys).orderBy("_b")
-    summary = summary.select(
-        *kb,
-        F.lag("_bmax").over(sw).alias("_prev_bucket_last"),
-        F.coalesce(F.sum("_bn").over(sw.rowsBetween(_UNB, -1)), F.lit(0)).alias("_before"),
-    )
-    step = (local.join(summary, kb)
-            .withColumn("_prev", F.coalesce("_prev_local", "_prev_bucket_last"))
-            .withColumn("_g", F.col("_before") + F.col("_rn"))
-            .withColumn("_new", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us)))
-    start = F.when(F.col("_new"), F.struct(F.col("_t").alias("t"), F.col("_g").alias("g")))
-    step = step.withColumn("_start_local", F.last(start, ignorenulls=True).over(w.rowsBetween(_UNB, 0)))
-    starts = (step.groupBy(*kb).agg(F.max(start).alias("_last_start"))
-              .select(*kb, F.last("_last_start", ignorenulls=True).over(sw.rowsBetween(_UNB, -1))
-                      .alias("_carry")))
-    out = (step.join(starts, kb)
-           .withColumn("_s", F.coalesce("_start_local", "_carry"))
+    summary = (local.groupBy(*kb).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                                      F.count(F.lit(1)).alias("_n"), F.max("_ls").alias("_last_ls"))
+               .withColumn("_prev_last", F.lag("_last").over(sw))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(sw.rowsBetween(_UNB, -1)), F.lit(0)))
+               .withColumn("_first_starts", F.col("_prev_last").isNull()
+                           | (F.col("_first") - F.col("_prev_last") > gap_us)))
+
+    def start_at(t: Column, rn: Column) -> Column:
+        return F.struct(t.alias("t"), (F.col("_before") + rn).alias("g"))
+
+    bucket_last_start = F.coalesce(
+        F.when(F.col("_last_ls").isNotNull(), start_at(F.col("_last_ls.t"), F.col("_last_ls.rn"))),
+        F.when(F.col("_first_starts"), start_at(F.col("_first"), F.lit(1))))
+    summary = (summary.withColumn("_bs", bucket_last_start)
+               .withColumn("_carry", F.last("_bs", ignorenulls=True).over(sw.rowsBetween(_UNB, -1)))
+               .select(*kb, "_first", "_before", "_first_starts", "_carry"))
+    start = (F.when(F.col("_fill").isNotNull(), start_at(F.col("_fill.t"), F.col("_fill.rn")))
+             .when(F.col("_first_starts"), start_at(F.col("_first"), F.lit(1)))
+             .otherwise(F.col("_carry")))
+    out = (local.join(summary, kb).withColumn("_s", start)
            .withColumn("session_start", F.timestamp_micros(F.col("_s.t")))
-           .withColumn("session_pos", (F.col("_g") - F.col("_s.g") + 1).cast("bigint")))
-    return out.drop("_t", "_b", "_prev_local", "_rn", "_prev_bucket_last", "_before", "_prev", "_g",
-                    "_new", "_start_local", "_carry", "_s")
+           .withColumn("session_pos", (F.col("_before") + F.col("_rn") - F.col("_s.g") + 1).cast("bigint")))
+    return out.drop("_t", "_b", "_prev", "_rn", "_ls", "_fill", "_first", "_before", "_first_starts", "_carry",
+                    "_s")
 
 
 def next_at_or_after(events: DataFrame, keys: list[str], pos: str, block: int,
