@@ -24,6 +24,7 @@ from lotwise.plans.publish import Run
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
+from lotwise.streaming import checkout, ledger, scan_rules, windows
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
 
@@ -543,7 +544,6 @@ def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def hourly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import windows
     out, checkpoint = _stream_folders(spark, "hourly_demand")
     requests = windows.read_stream(spark, f"{data_dir}/sale_requests.parquet", "sale_requests")
     return windows.run_window_counts(windows.hourly_demand(requests), ["product_id", "window_start"],
@@ -551,7 +551,6 @@ def hourly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_scan_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import windows
     out, checkpoint = _stream_folders(spark, "scan_quality")
     reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
     return windows.run_window_counts(windows.device_quality(reads), ["device_id", "window_start"],
@@ -559,7 +558,6 @@ def device_scan_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import ledger, windows
     t = Tables(spark, data_dir)
     out, checkpoint = _stream_folders(spark, "sales_ledger")
     requests = windows.read_stream(spark, f"{data_dir}/sale_requests.parquet", "sale_requests")
@@ -567,7 +565,6 @@ def sales_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import checkout, windows
     t = Tables(spark, data_dir)
     out, checkpoint = _stream_folders(spark, "scan_checkout")
     facts = checkout.catalog_facts(lambda codes: _lookup(t, codes), t.products)
@@ -576,14 +573,12 @@ def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import scan_rules, windows
     out, checkpoint = _stream_folders(spark, "scan_consensus")
     reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
     return scan_rules.run_rule(scan_rules.consensus_stream(spark, out), reads, checkpoint)
 
 
 def throttle_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lotwise.streaming import scan_rules, windows
     out, checkpoint = _stream_folders(spark, "throttle")
     reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
     return scan_rules.run_rule(scan_rules.throttle_stream(spark, out), reads, checkpoint)

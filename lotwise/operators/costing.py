@@ -15,7 +15,6 @@ from lotwise.functions.money import (
     div_trunc,
     from_units,
     half_up_sql,
-    trunc_div_sql,
 )
 
 HISTORY_KEY = ["product_id", "as_of", "origin"]
