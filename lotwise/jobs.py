@@ -133,6 +133,11 @@ def lot_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.lot_aging(t.lots, t.products, business_date(spark))
 
 
+def supplier_lead_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.supplier_lead_quality(t.lots, t.suppliers, business_date(spark))
+
+
 def shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return stock.shrinkage_report(t.lots, t.products)

@@ -222,6 +222,27 @@ def shrinkage_report(lots: DataFrame, products: DataFrame) -> DataFrame:
                  .alias("missing_cost")))
 
 
+def supplier_lead_quality(lots: DataFrame, suppliers: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Per supplier, lots received in [as_of - days, as_of) and the share that expired unsold.
+
+    A lot expired unsold when it still holds units and its expiry date is
+    before ``as_of``; expired_cost values those units at lot cost. The
+    share is NULL for a supplier without received lots in the window.
+    """
+    window = (F.col("received_date") >= F.lit(as_of - dt.timedelta(days=days))) & (
+        F.col("received_date") < F.lit(as_of))
+    expired = in_stock() & (F.col("expiry_date") < F.lit(as_of))
+    agg = lots.filter(window).groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("received_lots"),
+        F.count(F.when(expired, F.lit(1))).alias("expired_lots"),
+        F.coalesce(F.sum(F.when(expired, F.col("quantity") * F.col("unit_cost"))), F.lit(0))
+        .cast("decimal(22,2)").alias("expired_cost"))
+    share = F.round(F.col("expired_lots") / F.col("received_lots"), 4)
+    return (agg.join(suppliers.select("supplier_id", "name"), "supplier_id", "left")
+            .select("supplier_id", "name", "received_lots", "expired_lots",
+                    share.alias("expired_share"), "expired_cost"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests. ``{as_of}``
 # stands for the business date literal.
 
@@ -354,3 +375,14 @@ FROM lots l JOIN products p ON p.product_id = l.product_id
 WHERE l.quantity < 0
 GROUP BY 1, 2, 3
 """
+
+SUPPLIER_LEAD_QUALITY_SQL = """
+WITH w AS (SELECT *, quantity > 0 AND expiry_date < {as_of} AS expired FROM lots
+           WHERE received_date >= {as_of} - INTERVAL 90 DAY AND received_date < {as_of})
+SELECT w.supplier_id, rtrim(s.name) AS name, COUNT(*) AS received_lots,
+       COUNT(CASE WHEN expired THEN 1 END) AS expired_lots,
+       round(COUNT(CASE WHEN expired THEN 1 END) / COUNT(*), 4) AS expired_share,
+       CAST(COALESCE(SUM(CASE WHEN expired THEN quantity * unit_cost END), 0) AS DECIMAL(22,2)) AS expired_cost
+FROM w LEFT JOIN suppliers s ON s.supplier_id = w.supplier_id
+GROUP BY w.supplier_id, s.name
+"""

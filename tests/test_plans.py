@@ -9,7 +9,7 @@ from lotwise import jobs
 BATCH_JOBS = [
     "cost_inputs", "stock_on_hand", "price_sheet", "product_summary", "lot_detail", "warehouse_view",
     "fefo_next_lot", "stock_valuation", "expired_stock_value", "supplier_expiry_losses", "lot_aging",
-    "shrinkage_report", "expiry_days_quantiles", "weighted_average_cost", "reprice_products",
+    "shrinkage_report", "supplier_lead_quality", "expiry_days_quantiles", "weighted_average_cost", "reprice_products",
     "append_price_history", "history_duplicates", "complete_price_list", "expiring_lots", "raise_alerts",
     "alert_board", "pending_alert_counts", "alert_summary", "alert_feed", "allocate_sales", "deplete_lots",
     "post_sales", "daily_sales_report", "top_sellers", "slow_movers", "demand_forecast", "ingest_cost_history",
