@@ -19,7 +19,7 @@ from lotwise.operators import sales
 from lotwise.streaming.epoch_log import EpochLog, run_to_end
 
 REQUESTS = "request_id bigint, product_id bigint, user_id bigint, quantity int, ts timestamp"
-TAKEN = "lot_id bigint, taken bigint"
+TAKEN = "lot_id bigint, taken bigint"  # cumulative units taken per lot, one snapshot per epoch
 LINES = ("request_id bigint, lot_id bigint, product_id bigint, user_id bigint, units int, "
          "sale_price decimal(10,2), unit_cost decimal(10,2), line_total decimal(20,2), cost_total decimal(20,2)")
 HEADERS = "sale_id bigint, user_id bigint, units bigint, subtotal decimal(20,2), total decimal(20,2)"
@@ -38,9 +38,15 @@ class SalesLedger:
         self.headers = EpochLog(spark, os.path.join(folder, "sales"), HEADERS)
         self.short = EpochLog(spark, os.path.join(folder, "shortfall"), SHORT)
 
+    def taken_before(self, epoch: int) -> DataFrame:
+        """Units taken per lot by all earlier micro-batches: the latest cumulative snapshot."""
+        rows = self.taken.before(epoch)
+        last = rows.agg(F.max("epoch")).first()[0]
+        return (rows.filter(F.col("epoch") == last) if last is not None else rows).drop("epoch")
+
     def stock_before(self, epoch: int) -> DataFrame:
         """The lots with the units taken by earlier micro-batches removed."""
-        taken = self.taken.before(epoch).groupBy("lot_id").agg(F.sum("taken").alias("_taken"))
+        taken = self.taken_before(epoch).withColumnRenamed("taken", "_taken")
         return (self.lots.join(taken, "lot_id", "left")
                 .withColumn("quantity", (F.col("quantity") - F.coalesce("_taken", F.lit(0))).cast("int"))
                 .drop("_taken"))
@@ -54,7 +60,12 @@ class SalesLedger:
         allocations = sales.allocate_sales(fresh, self.products, self.stock_before(epoch))
         self.lines.write(sales.sales_batch(allocations, fresh), epoch)
         written = self.lines.read().filter(F.col("epoch") == epoch).drop("epoch")
-        self.taken.write(written.groupBy("lot_id").agg(F.sum("units").cast("bigint").alias("taken")), epoch)
+        # Cumulative per-lot totals, so the next micro-batch reads one snapshot
+        # instead of every earlier epoch.
+        delta = written.groupBy("lot_id").agg(F.sum("units").cast("bigint").alias("taken"))
+        total = (self.taken_before(epoch).unionByName(delta).groupBy("lot_id")
+                 .agg(F.sum("taken").cast("bigint").alias("taken")))
+        self.taken.write(total, epoch)
         self.headers.write(
             written.groupBy(F.col("request_id").alias("sale_id"), "user_id")
             .agg(F.sum("units").cast("bigint").alias("units"),
