@@ -236,7 +236,8 @@ def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return sales.daily_sales_report(_allocations(t), t.sale_requests, t.products, t.lots)
+    allocations = sales.allocate_sales(t.sale_requests, t.products, t.lots, detail=True)
+    return sales.daily_sales_report(allocations, t.sale_requests, t.products, t.lots)
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def usable_lots(lots: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
-                   position_block: int = POSITION_BLOCK, lot_id_block: int = LOT_ID_BLOCK) -> DataFrame:
+                   position_block: int = POSITION_BLOCK, lot_id_block: int = LOT_ID_BLOCK,
+                   detail: bool = False) -> DataFrame:
     """Allocate every request to lots FEFO, one unit at a time in (ts, request_id) order.
 
     Rows: one per (request, lot) with units > 0, and one with a NULL lot
@@ -49,15 +50,17 @@ def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
     unknown product or a NULL sale price makes the whole request shortfall.
     Columns: request_id, product_id, lot_id, units, sale_price, unit_cost.
     ``position_block`` and ``lot_id_block`` size the buckets of the ordered
-    scans; they change the work split, never the result.
+    scans; they change the work split, never the result. With ``detail``
+    the rows also carry the request's ts and user_id and the lot's
+    supplier_id, which reports would otherwise join back.
     """
-    reqs = unique_requests(requests).select("request_id", "product_id", "quantity", "ts")
+    reqs = unique_requests(requests).select("request_id", "product_id", "user_id", "quantity", "ts")
     priced = products.filter(F.col("sale_price").isNotNull()).select("product_id", "sale_price")
     live = reqs.filter(F.col("quantity") > 0).join(priced, "product_id", "left")
     sellable = live.filter(F.col("sale_price").isNotNull())
 
     stock = usable_lots(lots, products).select(
-        "product_id", "lot_id", "quantity", "unit_cost", "expiry_date",
+        "product_id", "lot_id", "supplier_id", "quantity", "unit_cost", "expiry_date",
         F.col("expiry_date").isNull().alias("_undated"),
         F.coalesce("expiry_date", F.lit(FAR_FUTURE)).alias("_expiry"),
         F.floor(F.col("lot_id") / F.lit(lot_id_block)).alias("_lot_block"))
@@ -67,17 +70,18 @@ def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
     # Positions feed the matching, the stock totals and the shortfall: they
     # are checkpointed once to the shared checkpoint folder, which also cuts
     # the lineage a lost executor would have to replay.
-    lot_pos = lot_pos.select("product_id", "lot_id", "unit_cost", F.col("_end").cast("bigint").alias("l_end"),
+    lot_pos = lot_pos.select("product_id", "lot_id", "supplier_id", "unit_cost",
+                             F.col("_end").cast("bigint").alias("l_end"),
                              (F.col("_end") - F.col("quantity")).cast("bigint").alias("l_start")).checkpoint()
 
     req_in = sellable.withColumn("_second", F.date_trunc("second", "ts"))
     req_pos = running_total(req_in, ["product_id"], ["ts", "request_id"], ["_second"], "quantity", "_end")
-    req_pos = req_pos.select("product_id", "request_id", "quantity", "sale_price",
+    req_pos = req_pos.select("product_id", "request_id", "user_id", "ts", "quantity", "sale_price",
                              F.col("_end").cast("bigint").alias("r_end"),
                              (F.col("_end") - F.col("quantity")).cast("bigint").alias("r_start")).checkpoint()
 
-    lot_struct = F.struct("lot_id", "unit_cost", "l_start", "l_end")
-    req_struct = F.struct("request_id", "sale_price", "r_start", "r_end")
+    lot_struct = F.struct("lot_id", "supplier_id", "unit_cost", "l_start", "l_end")
+    req_struct = F.struct("request_id", "user_id", "ts", "sale_price", "r_start", "r_end")
     events = (
         lot_pos.select("product_id", F.col("l_end").alias("pos"), lot_struct.alias("lot"),
                        F.lit(None).cast(req_struct_type()).alias("req"))
@@ -97,28 +101,36 @@ def allocate_sales(requests: DataFrame, products: DataFrame, lots: DataFrame,
     units = (F.least("l.l_end", "r.r_end") - F.greatest("l.l_start", "r.r_start")).cast("int")
     allocated = (pairs.select(F.col("r.request_id").alias("request_id"), "product_id",
                               F.col("l.lot_id").alias("lot_id"), units.alias("units"),
-                              F.col("r.sale_price").alias("sale_price"), F.col("l.unit_cost").alias("unit_cost"))
+                              F.col("r.sale_price").alias("sale_price"), F.col("l.unit_cost").alias("unit_cost"),
+                              F.col("r.ts").alias("ts"), F.col("r.user_id").alias("user_id"),
+                              F.col("l.supplier_id").alias("supplier_id"))
                  .filter(F.col("units") > 0))
 
     totals = lot_pos.groupBy("product_id").agg(F.max("l_end").alias("_stock"))
     short_sellable = (req_pos.join(totals, "product_id", "left")
-                      .select("request_id", "product_id", "sale_price",
+                      .select("request_id", "product_id", "sale_price", "ts", "user_id",
                               (F.col("r_end") - F.greatest("r_start", F.coalesce("_stock", F.lit(0))))
                               .cast("int").alias("units")))
     short_unpriced = live.filter(F.col("sale_price").isNull()).select(
-        "request_id", "product_id", "sale_price", F.col("quantity").alias("units"))
+        "request_id", "product_id", "sale_price", "ts", "user_id", F.col("quantity").alias("units"))
     shortfall = (short_sellable.unionByName(short_unpriced).filter(F.col("units") > 0)
                  .select("request_id", "product_id", F.lit(None).cast("bigint").alias("lot_id"), "units",
-                         "sale_price", F.lit(None).cast("decimal(10,2)").alias("unit_cost")))
-    return allocated.unionByName(shortfall)
+                         "sale_price", F.lit(None).cast("decimal(10,2)").alias("unit_cost"), "ts", "user_id",
+                         F.lit(None).cast("bigint").alias("supplier_id")))
+    rows = allocated.unionByName(shortfall)
+    return rows if detail else rows.select(*ALLOCATION_COLUMNS)
+
+
+ALLOCATION_COLUMNS = ["request_id", "product_id", "lot_id", "units", "sale_price", "unit_cost"]
 
 
 def lot_struct_type() -> str:
-    return "struct<lot_id:bigint,unit_cost:decimal(10,2),l_start:bigint,l_end:bigint>"
+    return "struct<lot_id:bigint,supplier_id:bigint,unit_cost:decimal(10,2),l_start:bigint,l_end:bigint>"
 
 
 def req_struct_type() -> str:
-    return "struct<request_id:bigint,sale_price:decimal(10,2),r_start:bigint,r_end:bigint>"
+    return ("struct<request_id:bigint,user_id:bigint,ts:timestamp,sale_price:decimal(10,2),"
+            "r_start:bigint,r_end:bigint>")
 
 
 def deplete_lots(lots: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -156,20 +168,23 @@ def sale_lines(allocations: DataFrame, per_unit: bool = False) -> DataFrame:
 
 def post_sales(allocations: DataFrame, requests: DataFrame) -> DataFrame:
     """Sale headers: one per request with units sold; subtotal = total = sum(units * price)."""
-    sold = (allocations.filter(F.col("lot_id").isNotNull())
-            .groupBy("request_id")
+    filled = allocations.filter(F.col("lot_id").isNotNull())
+    if "user_id" not in allocations.columns:
+        filled = filled.join(unique_requests(requests).select("request_id", "user_id"), "request_id")
+    sold = (filled.groupBy("request_id", "user_id")
             .agg(F.sum("units").cast("bigint").alias("units"),
                  F.sum(F.col("units") * F.col("sale_price")).cast("decimal(20,2)").alias("subtotal")))
-    users = unique_requests(requests).select("request_id", "user_id")
-    return (sold.join(users, "request_id")
+    return (sold
             .select(F.col("request_id").alias("sale_id"), "user_id", "units", "subtotal",
                     F.col("subtotal").alias("total")))
 
 
 def sales_batch(allocations: DataFrame, requests: DataFrame) -> DataFrame:
     """Filled (request, lot) rows with user, line total and cost total."""
-    users = unique_requests(requests).select("request_id", "user_id")
-    return (allocations.filter(F.col("lot_id").isNotNull()).join(users, "request_id")
+    filled = allocations.filter(F.col("lot_id").isNotNull())
+    if "user_id" not in allocations.columns:
+        filled = filled.join(unique_requests(requests).select("request_id", "user_id"), "request_id")
+    return (filled
             .select("request_id", "lot_id", "product_id", "user_id", "units", "sale_price", "unit_cost",
                     (F.col("units") * F.col("sale_price")).cast("decimal(20,2)").alias("line_total"),
                     (F.col("units") * F.col("unit_cost")).cast("decimal(20,2)").alias("cost_total")))
@@ -184,10 +199,12 @@ def shortfall(allocations: DataFrame) -> DataFrame:
 def daily_sales_report(allocations: DataFrame, requests: DataFrame, products: DataFrame,
                        lots: DataFrame) -> DataFrame:
     """Requests, units, revenue, cost and margin per UTC day, category and supplier."""
-    filled = (allocations.filter(F.col("lot_id").isNotNull())
-              .join(unique_requests(requests).select("request_id", "ts"), "request_id")
-              .join(lots.select("lot_id", "supplier_id"), "lot_id")
-              .join(products.select("product_id", "category"), "product_id"))
+    filled = allocations.filter(F.col("lot_id").isNotNull())
+    if "ts" not in allocations.columns:
+        filled = filled.join(unique_requests(requests).select("request_id", "ts"), "request_id")
+    if "supplier_id" not in allocations.columns:
+        filled = filled.join(lots.select("lot_id", "supplier_id"), "lot_id")
+    filled = filled.join(products.select("product_id", "category"), "product_id")
     report = filled.groupBy(utc_date("ts").alias("day"), category_key(F.col("category")).alias("category"),
                             "supplier_id").agg(
         F.count_distinct("request_id").alias("requests"),

@@ -18,7 +18,7 @@ from lotwise.sources.tables import Tables
 
 def sales_batch(t: Tables, run: Run, per_unit: bool = False) -> DataFrame:
     """Fill requests FEFO, deplete lots, post headers and lines, record shortfall."""
-    allocations = run.write("allocations", sales.allocate_sales(t.sale_requests, t.products, t.lots))
+    allocations = run.write("allocations", sales.allocate_sales(t.sale_requests, t.products, t.lots, detail=True))
     run.write("lots", sales.depleted_table(t.lots, allocations))
     run.write("sales", sales.post_sales(allocations, t.sale_requests))
     run.write("sale_lines", sales.sale_lines(allocations, per_unit))
