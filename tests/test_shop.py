@@ -205,3 +205,72 @@ def test_load_suppliers(spark):
                                        (4, "D", "--", None), (5, "E", "999", None)], TABLES["suppliers"])
     got = {r.supplier_id: r.accepted for r in catalog.load_suppliers(suppliers).collect()}
     assert got == {1: True, 2: True, 3: False, 4: True, 5: True}
+
+
+def _snapshot(spark, shop, history_rows=()):
+    products, lots, alerts, _ = shop
+
+    class Snapshot:
+        pass
+
+    t = Snapshot()
+    t.spark, t.products, t.lots, t.alerts = spark, products, lots, alerts
+    t.price_history = spark.createDataFrame(list(history_rows), TABLES["price_history"])
+    return t
+
+
+def test_command_line_close_keeps_prices_and_alerts_in_stock_lots_only(spark, shop, scratch_dir):
+    products, lots, _, _ = shop
+    no_alerts = spark.createDataFrame([], TABLES["alerts"])
+    t = _snapshot(spark, (products, lots, no_alerts, None))
+    rows = {r.product_id: r for r in nightly.nightly_close_cli(t, scratch_dir, AS_OF).collect()}
+    assert {p: (r.avg_cost, r.origin) for p, r in rows.items()} == {1: (D("113.00"), "COBOL_BATCH"),
+                                                                   2: (D("1.01"), "COBOL_BATCH")}
+    run = Run(spark, scratch_dir, f"COBOL_BATCH-as_of={AS_OF.isoformat()}")
+    assert {r.lot_id for r in run.read("new_alerts").collect()} == {10, 11}
+    repriced = {r.product_id: r.sale_price for r in run.read("products").collect()}
+    assert repriced[1] == D("200.00") and repriced[2] == D("150.00")
+    totals = run.read("control_totals").first()
+    assert (totals.cost_records, totals.expiring_records, totals.new_alerts) == (2, 2, 2)
+
+
+def test_control_totals_on_empty_input(spark):
+    empty = spark.createDataFrame([], "x int")
+    assert tuple(nightly.control_totals(empty, empty, empty).first()) == (0, 0, 0)
+
+
+def test_strict_audit(spark):
+    products = spark.createDataFrame([
+        (1, "1", "nuevo_1", "Bebidas", D("1.00"), D("1.00")),
+        (2, "2", "  ", "sin categoria", D("1.00"), D("1.00")),
+        (3, "3", "Cola", "DRINKS", None, D("1.00")),
+    ], TABLES["products"])
+    lax = {r.product_id: (r.placeholder_name, r.no_category, r.incomplete)
+           for r in catalog.audit_catalog(products).collect()}
+    strict = {r.product_id: (r.placeholder_name, r.no_category, r.incomplete)
+              for r in catalog.audit_catalog(products, strict=True).collect()}
+    assert lax == {1: (False, False, False), 2: (False, False, False), 3: (False, False, True)}
+    assert strict == {1: (True, False, True), 2: (True, True, True), 3: (False, False, True)}
+
+
+def test_search_is_literal_and_case_insensitive(shop):
+    products, lots, _, _ = shop
+    view = stock.warehouse_view(lots, products, AS_OF)
+    assert catalog.search_report(view, "  ").count() == view.count()
+    upper = [r.lot_id for r in catalog.search_report(view, "SALON").collect()]
+    lower = [r.lot_id for r in catalog.search_report(view, " salon ").collect()]
+    assert upper == lower == [20, 21, 10]
+    assert catalog.search_report(view, "G.").count() == 0
+    assert [r.lot_id for r in catalog.search_report(view, "12").collect()] == [12]
+
+
+def test_per_unit_sale_lines(spark):
+    allocations = spark.createDataFrame(
+        [(1, 7, 10, 3, D("2.00"), D("1.25")), (2, 7, None, 4, D("2.00"), None)],
+        "request_id bigint, product_id bigint, lot_id bigint, units int, sale_price decimal(10,2), "
+        "unit_cost decimal(10,2)")
+    from lotwise.operators import sales
+    lines = sales.sale_lines(allocations, per_unit=True).collect()
+    assert [(r.sale_id, r.lot_id, r.quantity, r.total_cost) for r in lines] == [(1, 10, 1, D("1.25"))] * 3
+    grouped = sales.sale_lines(allocations).collect()
+    assert [(r.quantity, r.total_cost) for r in grouped] == [(3, D("3.75"))]
