@@ -7,11 +7,13 @@ checksums, labels) from its output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.hilbert import category_level, hilbert_shards, magnitude_level
+from lotwise.llm.packing import pack_documents
 from lotwise.llm.simhash import simhash_groups
+from lotwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from lotwise.llm.url_filter import Rule, url_verdicts
 
 SHARDS = 24
@@ -56,3 +58,27 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: SimHash of 3-word shingles, links at 3 or fewer bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of all documents whose labels no model may learn from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def learn_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    labels = read_table(spark, data_dir, "labels")
+    return fit_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned without the labels of the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    score = learn_toxicity(spark, docs, data_dir).score(F.col("text"))
+    return (docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                        score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to training sequences of 512 to 8192 words with little padding."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
