@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.hilbert import category_level, hilbert_shards, magnitude_level
 from lotwise.llm.packing import pack_documents
+from lotwise.llm.personal_data import KINDS, find_personal_data
 from lotwise.llm.simhash import simhash_groups
 from lotwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from lotwise.llm.url_filter import Rule, url_verdicts
@@ -82,3 +83,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to training sequences of 512 to 8192 words with little padding."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def span_list(spans: Column) -> Column:
+    """"kind:start:end" of each span, joined by commas."""
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per known format, their checksum, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("bigint").alias(f"n_{KINDS[k]}")
+              for k in range(4)]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.sort_array(F.concat("base", "learned"))).alias("spans"))
