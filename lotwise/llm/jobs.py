@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.embedding_dedup import embedding_groups
 from lotwise.llm.hilbert import category_level, hilbert_shards, magnitude_level
 from lotwise.llm.packing import pack_documents
 from lotwise.llm.personal_data import KINDS, find_personal_data
+from lotwise.llm.prefix_forest import nearest_neighbours
 from lotwise.llm.simhash import simhash_groups
 from lotwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from lotwise.llm.url_filter import Rule, url_verdicts
@@ -99,3 +101,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.sort_array(F.concat("base", "learned"))).alias("spans"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.93 or more."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
