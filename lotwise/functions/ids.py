@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 256
+ID_BUCKETS = 1 << 16
 
 
 def assign_ids(df: DataFrame, key_cols: list[str], out_col: str, start: Column | int = 0,

@@ -23,8 +23,11 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column | str], buc
     """Add ``out`` = running sum of ``value`` per ``keys`` in ``order``, inclusive.
 
     ``buckets`` are columns whose values never decrease along ``order``
-    within a key; each (key, bucket) group must fit one task.
+    within a key; each (key, bucket) group must fit one task. Rows are dealt
+    by key and bucket first: input that comes from a join on the keys is
+    already grouped by them, and Spark would leave a hot key in one task.
     """
+    df = df.repartition(*keys, *buckets)
     local_w = Window.partitionBy(*keys, *buckets).orderBy(*order).rowsBetween(_UNB, Window.currentRow)
     local = df.withColumn("_local_sum", F.sum(value).over(local_w))
     totals = df.groupBy(*keys, *buckets).agg(F.sum(value).alias("_bucket_sum"))

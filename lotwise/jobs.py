@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import max_id
-from lotwise.operators import bundles, catalog, costing, expiry, forecast, purchasing, sales, scans, staff, stock
+from lotwise.operators import bundles, catalog, costing, expiry, forecast, purchasing, replenish, sales, scans, staff, stock
 from lotwise.plans import batches, nightly
 from lotwise.plans.publish import Run
 from lotwise.session import run_folder
@@ -147,12 +147,12 @@ def shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
+    return costing.weighted_average_cost(t.lots, t.products)
 
 
 def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    costs = costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
+    costs = costing.weighted_average_cost(t.lots, t.products)
     prices = costing.reprice_products(t.products, costs)
     publish(spark, "products", costing.repriced_catalog(t.products, prices), "overwrite")
     return prices
@@ -160,7 +160,7 @@ def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    costs = costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
+    costs = costing.weighted_average_cost(t.lots, t.products)
     history = costing.append_price_history(t.price_history, costs, business_date(spark))
     publish(spark, "price_history", history, "overwrite", partition_by=["as_of"])
     return history
@@ -253,6 +253,22 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(requests, start)
 
 
+def markdown_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return replenish.markdown_candidates(t.lots, t.products, t.sale_requests, business_date(spark))
+
+
+def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the orders of the next two weeks and write one purchase order per supplier; return all lines."""
+    t = Tables(spark, data_dir)
+    folder = output_folder(spark, "purchase_orders")
+    (replenish.reorder_plan(t.products, t.lots, t.suppliers, t.sale_requests, business_date(spark))
+     .repartition("supplier_id").write.partitionBy("supplier_id").parquet(folder))
+    return spark.read.schema("product_id bigint, supplier_id bigint, demand bigint, usable bigint, order_units bigint, "
+                             "unit_cost decimal(10,2), order_cost decimal(22,2)").parquet(folder).select(
+        "product_id", "supplier_id", "demand", "usable", "order_units", "unit_cost", "order_cost")
+
+
 def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.slow_movers(t.products, t.lots, t.sale_requests, business_date(spark))
@@ -261,7 +277,7 @@ def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Flat files ------------------------------------------------------------------
 
 def _costs(t: Tables) -> DataFrame:
-    return costing.weighted_average_cost(stock.cost_inputs(t.lots, t.products))
+    return costing.weighted_average_cost(t.lots, t.products)
 
 
 def export_cost_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +319,7 @@ def ingest_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = fixed_width.ingest_sales_feed(Tables(spark, data_dir).inbox_lines)
-    return costing.sales_margins(feed)
+    return costing.sales_margins(feed).withColumn("margin_pct", F.col("margin_pct").try_cast("decimal(9,2)"))
 
 
 def export_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,22 +22,23 @@ WEB_ORIGIN = "BATCH COBOL"
 CLI_ORIGIN = "COBOL_BATCH"
 
 
-def weighted_average_cost(cost_inputs: DataFrame) -> DataFrame:
+def weighted_average_cost(lots: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: sum(quantity * unit_cost) / sum(quantity), half-up to cents, exactly.
 
-    Rows with a NULL unit_cost are ignored; products whose total is not
-    positive get no row. The markup is the product's (constant per product).
+    Lots without stock or cost are ignored; products without other lots get
+    no row. Lots are summed up before they meet the catalog, so those of a
+    best seller are combined where they are read. A product listed several
+    times in the catalog counts its lots as often, with its highest markup.
     """
-    costed = cost_inputs.filter(F.col("unit_cost").isNotNull())
+    costed = lots.filter((F.col("quantity") > 0) & F.col("unit_cost").isNotNull())
     agg = costed.groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum(as_units(F.col("quantity") * F.col("unit_cost"))).alias("_value_cents"),
-        F.max("markup_pct").alias("markup_pct"),
-    )
-    return (agg.filter(F.col("total_quantity") > 0)
-            .select("product_id", "total_quantity",
-                    from_units(div_half_up("_value_cents", "total_quantity")).alias("avg_cost"),
-                    "markup_pct"))
+        F.sum("quantity").cast("bigint").alias("_quantity"),
+        F.sum(as_units(F.col("quantity") * F.col("unit_cost"))).alias("_value_cents"))
+    listed = products.groupBy("product_id").agg(F.max("markup_pct").alias("markup_pct"),
+                                                F.count(F.lit(1)).alias("_listed"))
+    return agg.join(listed, "product_id").select(
+        "product_id", (F.col("_quantity") * F.col("_listed")).alias("total_quantity"),
+        from_units(div_half_up("_value_cents", "_quantity")).alias("avg_cost"), "markup_pct")
 
 
 def reprice_products(products: DataFrame, costs: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def sales_margins(feed: DataFrame, legacy: bool = False) -> DataFrame:
     return valid.select(
         "path", "line_no",
         (F.col("cost") * F.col("quantity")).cast("decimal(22,2)").alias("total_cost"),
-        from_units(hundredths, "decimal(9,2)", safe=True).alias("margin_pct"),
+        from_units(hundredths, "decimal(13,2)").alias("margin_pct"),
     )
 
 
@@ -125,15 +126,20 @@ _LEADING_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
 
 
 def lenient_number(raw: F.Column) -> F.Column:
-    """'12a' is 12, '$ 40' is 0, '1.234,50' is 1.234, NULL or '' is 0 (decimal(30,6))."""
+    """'12a' is 12, '$ 40' is 0, '1.234,50' is 1.234, NULL or '' is 0 (decimal(30,6)); NULL beyond 24 digits."""
     pointed = F.regexp_replace(F.coalesce(raw, F.lit("")), r"^([^,]*),", "$1.")
     text = F.regexp_extract(pointed, _LEADING_NUMBER, 1)
-    return F.coalesce(F.when(text != "", text.try_cast("decimal(30,6)")), F.lit(0).cast("decimal(30,6)"))
+    return F.when(text != "", text.try_cast("decimal(30,6)")).otherwise(F.lit(0).cast("decimal(30,6)"))
+
+
+def _if_fits(estimate: F.Column, units: F.Column) -> F.Column:
+    """Hundredths as decimal(12,2), NULL when too wide; ``estimate`` keeps the exact division in range."""
+    return F.when(F.abs(estimate) < 1e10, from_units(units, "decimal(12,2)", safe=True))
 
 
 def _two_places(value: F.Column) -> F.Column:
-    """A decimal(30,6) value rounded half-up to two places, exactly."""
-    return from_units(div_half_up(as_units(value, 6), F.lit(10 ** 4)), "decimal(12,2)")
+    """A decimal(30,6) value rounded half-up to two places, exactly; NULL when too wide."""
+    return _if_fits(value.cast("double"), div_half_up(as_units(value, 6), F.lit(10 ** 4)))
 
 
 def complete_price_list(lines: DataFrame) -> DataFrame:
@@ -141,15 +147,18 @@ def complete_price_list(lines: DataFrame) -> DataFrame:
 
     If cost > 0 and markup > 0: price = cost * (1 + markup/100). Else if
     cost > 0 and price > 0: markup = (price - cost) / cost * 100. Values are
-    rounded half-up to two decimals exactly.
+    rounded half-up to two decimals exactly; results of more than ten digits
+    before the point are NULL.
     """
     cost = lenient_number(F.col("unit_cost"))
     markup = lenient_number(F.col("markup_pct"))
     price = lenient_number(F.col("sale_price"))
     micros = 1_000_000
     c_u, m_u, p_u = as_units(cost, 6), as_units(markup, 6), as_units(price, 6)
-    from_price = from_units(div_half_up(c_u * (m_u + F.lit(100 * micros)), F.lit(10 ** 12)), "decimal(12,2)")
-    from_markup = from_units(div_half_up((p_u - c_u) * F.lit(10000), c_u), "decimal(12,2)")
+    cost_d, markup_d, price_d = (v.cast("double") for v in (cost, markup, price))
+    from_price = _if_fits(cost_d * (markup_d / 100 + 1),
+                          div_half_up(c_u * (m_u + F.lit(100 * micros)), F.lit(10 ** 12)))
+    from_markup = _if_fits((price_d - cost_d) / cost_d * 100, div_half_up((p_u - c_u) * F.lit(10000), c_u))
     sale = F.when((cost > 0) & (markup > 0), from_price).otherwise(_two_places(price))
     mark = F.when((cost > 0) & ~(markup > 0) & (price > 0), from_markup).otherwise(_two_places(markup))
     return lines.select("purchase_id", "line_no", _two_places(cost).alias("unit_cost"),

@@ -215,11 +215,13 @@ def lot_aging(lots: DataFrame, products: DataFrame, as_of: dt.date, bucket_days:
 
 def shrinkage_report(lots: DataFrame, products: DataFrame) -> DataFrame:
     """Oversold stock: lots below zero per product and zone, with the units and cost missing."""
-    short = lots.filter(F.col("quantity") < 0).join(products.select("product_id", "name"), "product_id")
-    return (short.groupBy("product_id", "name", location_zone(F.col("location")).alias("zone"))
+    short = lots.filter(F.col("quantity") < 0).groupBy("product_id", location_zone(F.col("location")).alias("zone"))
+    return (short
             .agg(F.count(F.lit(1)).alias("lots"), (-F.sum("quantity")).cast("bigint").alias("missing_units"),
                  F.coalesce(-F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("decimal(22,2)")
-                 .alias("missing_cost")))
+                 .alias("missing_cost"))
+            .join(products.select("product_id", "name"), "product_id")
+            .select("product_id", "name", "zone", "lots", "missing_units", "missing_cost"))
 
 
 def supplier_lead_quality(lots: DataFrame, suppliers: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:

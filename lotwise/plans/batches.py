@@ -118,7 +118,7 @@ def sales_feed_margins(t: Tables, run: Run) -> DataFrame:
     valid = feed.filter(F.col("reject_reason").isNull())
     return valid.join(margins, ["path", "line_no"]).select(
         "path", "line_no", "code", "lot_code", "expiry", "cost", "price", "quantity", "total_cost",
-        F.col("margin_pct").try_cast("decimal(7,2)").alias("margin_pct"))
+        "margin_pct")
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
@@ -138,7 +138,7 @@ UNION ALL SELECT * FROM n
 
 SALES_FEED_MARGINS_SQL = f"""
 SELECT f.path, f.line_no, f.code, f.lot_code, f.expiry, f.cost, f.price, f.quantity, m.total_cost,
-       TRY_CAST(m.margin_pct AS DECIMAL(7,2)) AS margin_pct
+       m.margin_pct
 FROM ({fixed_width.INGEST_SALES_FEED_SQL}) f JOIN ({fixed_width.SALES_MARGINS_SQL}) m
   ON m.path = f.path AND m.line_no = f.line_no
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.ids import max_id
 from lotwise.functions.money import apply_markup, cents_sql, half_up_sql
-from lotwise.operators import costing, expiry, stock
+from lotwise.operators import costing, expiry
 from lotwise.plans.publish import Run
 from lotwise.sources.tables import Tables
 
@@ -60,8 +60,7 @@ def control_totals(costs: DataFrame, expiring: DataFrame, new_alerts: DataFrame)
 
 def nightly_frames(t: Tables, as_of: dt.date, settings: NightlySettings = WEB) -> dict[str, DataFrame]:
     """The batch's results as lazy frames (nothing written)."""
-    stocked = stock.cost_inputs(t.lots, t.products)
-    costs = costing.weighted_average_cost(stocked)
+    costs = costing.weighted_average_cost(t.lots, t.products)
     expiring = expiry.expiring_lots(t.lots, as_of, settings.horizon_days, settings.status)
     new_alerts = expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
     return {"costs": costs, "expiring": expiring, "new_alerts": new_alerts}

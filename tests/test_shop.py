@@ -41,18 +41,18 @@ def shop(spark):
 def test_costing_and_repricing(shop):
     products, lots, _, _ = shop
     costs = {r.product_id: (r.avg_cost, r.total_quantity)
-             for r in costing.weighted_average_cost(stock.cost_inputs(lots, products)).collect()}
+             for r in costing.weighted_average_cost(lots, products).collect()}
     assert costs == {1: (D("113.00"), 10), 2: (D("1.01"), 2)}
     prices = {r.product_id: r.new_price for r in costing.reprice_products(
-        products, costing.weighted_average_cost(stock.cost_inputs(lots, products))).collect()}
+        products, costing.weighted_average_cost(lots, products)).collect()}
     assert prices == {1: D("146.90"), 2: D("1.27"), 3: D("80.00"), 4: D("0.00")}
 
 
 def test_exact_average_does_not_round_twice(spark):
-    inputs = spark.createDataFrame([(1, 1, D("0"), 10001, D("1.00")), (1, 2, D("0"), 10000, D("1.01"))],
-                                   "product_id bigint, lot_id bigint, markup_pct decimal(5,2), quantity int, "
-                                   "unit_cost decimal(10,2)")
-    assert costing.weighted_average_cost(inputs).first().avg_cost == D("1.00")
+    lots = spark.createDataFrame([(1, 10001, D("1.00")), (1, 10000, D("1.01"))],
+                                 "product_id bigint, quantity int, unit_cost decimal(10,2)")
+    products = spark.createDataFrame([(1, D("0"))], "product_id bigint, markup_pct decimal(5,2)")
+    assert costing.weighted_average_cost(lots, products).first().avg_cost == D("1.00")
 
 
 def test_markup_rounds_half_up_exactly(spark):
