@@ -24,6 +24,7 @@ from lotwise.plans.publish import Run
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
+from lotwise.sources.versions import MORE, WHOLE, current, write_version
 from lotwise.streaming import checkout, ledger, scan_rules, windows
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
@@ -41,19 +42,14 @@ def output_folder(spark: SparkSession, label: str, stable: bool = False) -> str:
     return run_folder(spark, label)
 
 
-def publish(spark: SparkSession, table: str, df: DataFrame, mode: str = "append",
-            partition_by: list[str] | None = None) -> None:
-    """Write a job's table: ``<lotwise.output.dir>/<table>`` when set, else a new run folder.
+def publish(spark: SparkSession, table: str, df: DataFrame, kind: str = WHOLE,
+            partition_by: tuple[str, ...] = ()) -> None:
+    """Write a new version of a table below ``lotwise.output.dir``, for later jobs to read, else a new run folder.
 
-    ``append`` adds rows (new alerts, lots, products); ``overwrite`` replaces
-    the table (repriced products, depleted lots); with ``partition_by`` and
-    dynamic partition overwrite only the partitions written are replaced
-    (one day of price history).
+    WHOLE replaces the table (repriced products, depleted lots); MORE adds
+    rows to it (new alerts, lots, products).
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(output_folder(spark, table, stable=True))
+    write_version(df, output_folder(spark, table, stable=True), kind, partition_by)
 
 
 def dialect(spark: SparkSession) -> str:
@@ -154,7 +150,7 @@ def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(t.lots, t.products)
     prices = costing.reprice_products(t.products, costs)
-    publish(spark, "products", costing.repriced_catalog(t.products, prices), "overwrite")
+    publish(spark, "products", costing.repriced_catalog(t.products, prices))
     return prices
 
 
@@ -162,7 +158,7 @@ def append_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(t.lots, t.products)
     history = costing.append_price_history(t.price_history, costs, business_date(spark))
-    publish(spark, "price_history", history, "overwrite", partition_by=["as_of"])
+    publish(spark, "price_history", history, partition_by=("as_of",))
     return history
 
 
@@ -184,7 +180,7 @@ def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     expiring = expiry.expiring_lots(t.lots, business_date(spark))
     new = expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
-    publish(spark, "alerts", new.select("alert_id", "lot_id", "status"))
+    publish(spark, "alerts", new.select("alert_id", "lot_id", "status"), MORE)
     return new
 
 
@@ -221,7 +217,7 @@ def allocate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def deplete_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     allocations = _allocations(t)
-    publish(spark, "lots", sales.depleted_table(t.lots, allocations), "overwrite")
+    publish(spark, "lots", sales.depleted_table(t.lots, allocations))
     return sales.deplete_lots(t.lots, allocations)
 
 
@@ -397,16 +393,19 @@ def apply_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     normalized, decisions = _decisions(t)
     updated = purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, decisions))
-    publish(spark, "products", updated, "overwrite")
+    publish(spark, "products", updated)
     return updated
 
 
 def receive_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    normalized, decisions = _decisions(t)
-    received = purchasing.receive_lots(purchasing.accepted_lines(normalized, decisions), t.purchases,
-                                       business_date(spark), max_id(t.lots, "lot_id"))
-    publish(spark, "lots", purchasing.new_lot_rows(received))
+    lines = purchasing.accepted_lines(*_decisions(t))
+    earlier = current(None, spark, os.path.join(t.changes, "received_lines")) if t.changes else None
+    if earlier is not None:  # goods are received once
+        lines = lines.join(earlier, ["purchase_id", "line_no"], "left_anti")
+    received = purchasing.receive_lots(lines, t.purchases, business_date(spark), max_id(t.lots, "lot_id"))
+    publish(spark, "lots", purchasing.new_lot_rows(received), MORE)
+    publish(spark, "received_lines", received.select("purchase_id", "line_no"), MORE)
     return received
 
 
@@ -435,7 +434,7 @@ def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     decisions = catalog.load_suppliers(t.suppliers)
     accepted = t.suppliers.join(decisions.filter("accepted").select("supplier_id"), "supplier_id", "left_semi")
-    publish(spark, "suppliers", accepted)
+    publish(spark, "accepted_suppliers", accepted)
     return decisions
 
 
@@ -480,7 +479,7 @@ def lookup_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     new = catalog.register_barcodes(_valid_reads(t), t.products, max_id(t.products, "product_id"))
-    publish(spark, "products", new.select(t.products.columns))
+    publish(spark, "products", new.select(t.products.columns), MORE)
     return new
 
 
@@ -561,7 +560,8 @@ def sales_feed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    folder = output_folder(spark, label)
+    """Output and checkpoint of a stream; stable below ``lotwise.output.dir``, so that the next run resumes."""
+    folder = output_folder(spark, label, stable=True)
     return f"{folder}/out", f"{folder}/checkpoint"
 
 

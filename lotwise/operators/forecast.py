@@ -1,18 +1,16 @@
-"""Daily demand forecast per product.
-
-For absolute error the best constant forecast is a median, not a mean:
-demand per product-day is mostly small with occasional large requests,
-and a mean chases those spikes. The forecast for each of the next days is
-the median of the product's daily units over the recent history, with
-days without requests counted as zero. Product-days are generated with
-``explode(sequence(...))`` per product, never a cross join.
+"""Daily demand forecast per product, to order stock from.
+
+Each product is expected to sell its mean daily units of the recent history,
+shifted by how busy the shop is on that day of the week. Means add up, so the
+forecast of any group of products or days is the demand expected of it. (A
+median would have a smaller error per day, but is zero for most products.)
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import utc_date
@@ -39,18 +37,18 @@ def demand_forecast(requests: DataFrame, start: dt.date, history_days: int = HIS
                     horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """forecast_units per product and day in [start, start + horizon) from the days before ``start``.
 
-    Products need a request in the ``history_days`` before ``start``.
+    Products need a request in the ``history_days`` (whole weeks) before ``start``.
     """
     first = start - dt.timedelta(days=history_days)
     daily = daily_units(requests).filter((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(start)))
-    products = daily.select("product_id").distinct()
-    grid = products.select("product_id", F.explode(F.sequence(F.lit(first), F.lit(start - dt.timedelta(days=1))))
-                           .alias("day"))
-    filled = grid.join(daily, ["product_id", "day"], "left").fillna(0, ["units"])
-    level = filled.groupBy("product_id").agg(F.median("units").alias("forecast_units"))
+    level = daily.groupBy("product_id").agg((F.sum("units") / F.lit(history_days)).alias("_level"))
+    weekday = daily.groupBy(F.weekday("day").alias("_weekday")).agg(F.sum("units").alias("_units"))
+    total = Window.partitionBy(F.lit(1))  # over seven rows
+    factor = weekday.select("_weekday", (7 * F.col("_units") / F.sum("_units").over(total)).alias("_factor"))
     days = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=horizon_days - 1)))
-    return level.select("product_id", F.explode(days).alias("day"),
-                        F.greatest(F.col("forecast_units").cast("double"), F.lit(0.0)).alias("forecast_units"))
+    return (level.select("product_id", "_level", F.explode(days).alias("day")).withColumn("_weekday", F.weekday("day"))
+            .join(F.broadcast(factor), "_weekday", "left")
+            .select("product_id", "day", (F.col("_level") * F.coalesce("_factor", F.lit(0.0))).alias("forecast_units")))
 
 
 def baseline_forecast(requests: DataFrame, start: dt.date, history_days: int = HISTORY_DAYS,
@@ -77,10 +75,9 @@ WITH r AS (SELECT product_id, quantity, CAST(timezone('UTC', ts) AS DATE) AS day
 c AS (SELECT CAST(MAX(day) - INTERVAL 13 DAY AS DATE) AS start FROM r),
 d AS (SELECT r.product_id, r.day, SUM(r.quantity) AS units FROM r, c
       WHERE r.day >= c.start - INTERVAL 28 DAY AND r.day < c.start GROUP BY 1, 2),
-g AS (SELECT p.product_id, CAST(s.day AS DATE) AS day FROM (SELECT DISTINCT product_id FROM d) p,
-      c, generate_series(c.start - INTERVAL 28 DAY, c.start - INTERVAL 1 DAY, INTERVAL 1 DAY) s(day)),
-m AS (SELECT g.product_id, median(COALESCE(d.units, 0)) AS level FROM g LEFT JOIN d USING (product_id, day)
-      GROUP BY g.product_id)
-SELECT m.product_id, CAST(f.day AS DATE) AS day, CAST(greatest(m.level, 0) AS DOUBLE) AS forecast_units
-FROM m, c, generate_series(c.start, c.start + INTERVAL 13 DAY, INTERVAL 1 DAY) f(day)
+m AS (SELECT product_id, SUM(units) / 28.0 AS level FROM d GROUP BY product_id),
+w AS (SELECT isodow(day) AS weekday, 7.0 * SUM(units) / (SELECT SUM(units) FROM d) AS factor FROM d GROUP BY 1)
+SELECT m.product_id, CAST(f.day AS DATE) AS day, CAST(m.level * COALESCE(w.factor, 0) AS DOUBLE) AS forecast_units
+FROM m CROSS JOIN c, generate_series(c.start, c.start + INTERVAL 13 DAY, INTERVAL 1 DAY) f(day)
+LEFT JOIN w ON w.weekday = isodow(f.day)
 """

@@ -14,18 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+from lotwise.sources.versions import exists, filesystem
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+MARKER = "_COMMITTED"
 
 
 class Run:
@@ -55,7 +46,7 @@ class Run:
 
     def commit(self, summary: dict | None = None) -> None:
         """Mark the run complete; written last, so a crash before it leaves the run invisible."""
-        fs, p = _fs(self.spark, os.path.join(self.folder, MARKER))
+        fs, p = filesystem(self.spark, os.path.join(self.folder, MARKER))
         stream = fs.create(p, True)
         try:
             stream.write(bytearray(json.dumps(summary or {}, default=str).encode("utf-8")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.schemas import RAW_TEXT, TABLES
+from lotwise.sources.versions import current
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -40,14 +41,20 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily loaded, conformed tables of one data folder."""
+    """Lazily loaded, conformed tables of one data folder, as earlier jobs have changed them.
+
+    Changes are looked for in ``lotwise.output.dir``, where jobs publish
+    them; without that setting every job sees the data folder as it is.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source
+        self.changes = spark.conf.get("lotwise.output.dir", None)
 
     def load(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.source, name)
+        table = load_table(self.spark, self.source, name)
+        return current(table, self.spark, os.path.join(self.changes, name)) if self.changes else table
 
     @cached_property
     def products(self) -> DataFrame:

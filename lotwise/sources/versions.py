@@ -1,0 +1,52 @@
+"""Changed tables: each change is a new version beside the table it was made from.
+
+Parquet tables cannot be updated in place, and a job must be able to read a
+table while it writes its next version. A table's folder therefore holds
+numbered versions, which either replace the whole table or add rows to it.
+Spark's success marker tells finished versions from broken-off ones. This
+assumes one writer per table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+WHOLE, MORE = "whole", "more"
+_DONE = "_SUCCESS"
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it wants it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = filesystem(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def write_version(df: DataFrame, folder: str, kind: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the next version of the table in ``folder``: the WHOLE table, or MORE rows for it."""
+    names = _versions(df.sparkSession, folder)
+    number = int(names[-1].split("-")[0]) + 1 if names else 1
+    df.write.partitionBy(*partition_by).parquet(os.path.join(folder, f"{number:08d}-{kind}"))
+
+
+def current(original: DataFrame | None, spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table as its versions left it; ``original`` is what it was before the first of them."""
+    done = [n for n in _versions(spark, folder) if exists(spark, os.path.join(folder, n, _DONE))]
+    table = original
+    whole = [i for i, n in enumerate(done) if n.endswith(WHOLE)]
+    for name in done[whole[-1] if whole else 0:]:
+        rows = spark.read.parquet(os.path.join(folder, name))
+        table = rows if table is None or name.endswith(WHOLE) else table.unionByName(rows)
+    return table

@@ -25,7 +25,7 @@ from lotwise.functions.ordered import sessionize
 from lotwise.streaming.epoch_log import EpochLog, run_to_end
 
 LATENESS = dt.timedelta(hours=12)
-CLOCK = "max_ts timestamp"
+CLOCK = "max_ts timestamp, final boolean"
 
 
 class BurstStream:
@@ -50,10 +50,14 @@ class BurstStream:
         self.work = EpochLog(spark, os.path.join(folder, "bursts"),
                              f"{prepared_schema}, session_start timestamp, session_pos bigint, _end timestamp")
 
+    def _last_batch(self, clock: DataFrame) -> int:
+        """The latest epoch of a micro-batch (-1 if none): only the clock has a row for each, empty or not."""
+        last = clock.filter(~F.col("final")).agg(F.max("epoch")).first()[0]
+        return -1 if last is None else last
+
     def _previous(self, log: EpochLog, epoch: int) -> DataFrame:
-        rows = log.before(epoch)
-        last = rows.agg(F.max("epoch")).first()[0]
-        return (rows.filter(F.col("epoch") == last) if last is not None else rows).drop("epoch")
+        last = self._last_batch(self.clock.before(epoch))
+        return log.before(epoch).filter(F.col("epoch") == last).drop("epoch")
 
     def closed_bursts(self, batch: DataFrame, epoch: int, final: bool = False) -> DataFrame:
         """Record the clock and pending set of ``epoch``; return its closed bursts.
@@ -75,7 +79,7 @@ class BurstStream:
         newest = bursts.agg(F.max("_end")).first()[0]
         known = [t for t in (max_before, newest) if t is not None]
         max_ts = max(known) if known else None
-        self.clock.write(self.spark.createDataFrame([(max_ts,)], CLOCK), epoch)
+        self.clock.write(self.spark.createDataFrame([(max_ts, final)], CLOCK), epoch)
         if final or max_ts is None:
             closed = F.lit(True)
         else:
@@ -88,8 +92,8 @@ class BurstStream:
         self.output.write(self.settle(self.closed_bursts(batch, epoch, final)), epoch)
 
     def next_epoch(self) -> int:
-        last = self.clock.read().agg(F.max("epoch")).first()[0]
-        return 0 if last is None else last + 1
+        """Where the provisional pass goes: after the last micro-batch, in place of an earlier such pass."""
+        return self._last_batch(self.clock.read()) + 1
 
     def result(self) -> DataFrame:
         return self.output.read().drop("epoch")

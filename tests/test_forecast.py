@@ -16,6 +16,8 @@ def test_beats_mean_baseline_on_held_out_days(spark, data_root):
     assert ours.count() == base.count()
     assert ours.filter("forecast_units < 0").count() == 0
     assert forecast.forecast_error(ours, requests) <= 1.05 * forecast.forecast_error(base, requests)
+    asked = (forecast.daily_units(requests).join(ours, ["product_id", "day"]).agg({"units": "sum"}).first()[0])
+    assert 0.8 < ours.agg({"forecast_units": "sum"}).first()[0] / asked < 1.25
 
 
 def test_zero_days_count(spark):

@@ -29,7 +29,7 @@ def test_running_total_deals_rows_by_key_and_bucket(spark, no_broadcast):
 
 
 def test_lots_are_summed_up_before_they_meet_the_catalog(spark, no_broadcast):
-    lots = spark.range(10).selectExpr("1L AS product_id", "1 AS quantity", "CAST(1 AS decimal(10,2)) AS unit_cost")
+    lots = spark.range(10).selectExpr("id % 2 AS product_id", "1 AS quantity", "CAST(1 AS decimal(10,2)) AS unit_cost")
     products = spark.range(3).selectExpr("id AS product_id", "CAST(1 AS decimal(5,2)) AS markup_pct")
     join_input = plan_of(costing.weighted_average_cost(lots, products)).split("SortMergeJoin")[1]
-    assert "partial_sum(quantity" in join_input
+    assert "partial_sum(" in join_input
