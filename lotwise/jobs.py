@@ -415,9 +415,9 @@ def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.audit_catalog(Tables(spark, data_dir).products)
 
 
-def search_term(spark: SparkSession) -> str:
-    """Search text of a run: ``lotwise.search_term`` or 'salon'."""
-    return spark.conf.get("lotwise.search_term", None) or "salon"
+def search_term(spark: SparkSession, default: str = "salon") -> str:
+    """Search text of a run: ``lotwise.search_term`` or the report's default."""
+    return spark.conf.get("lotwise.search_term", None) or default
 
 
 def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,6 +426,14 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.search_report(view, search_term(spark))
 
 
+def shop_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the product list, the price sheet and the expiry alerts at once."""
+    t = Tables(spark, data_dir)
+    return catalog.shop_search(stock.product_summary(t.products, t.lots), stock.price_sheet(t.products, t.lots),
+                               expiry.alert_board(t.alerts, t.lots, t.products, business_date(spark)),
+                               search_term(spark, "ñandú"))
+
+
 def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.supplier_directory(Tables(spark, data_dir).suppliers)
 
