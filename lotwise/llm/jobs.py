@@ -15,6 +15,7 @@ from lotwise.llm.hilbert import category_level, hilbert_shards, magnitude_level
 from lotwise.llm.packing import pack_documents
 from lotwise.llm.personal_data import KINDS, find_personal_data
 from lotwise.llm.prefix_forest import nearest_neighbours
+from lotwise.llm.sentence_pieces import PieceModel, decode_tokens, default_model, encode_texts
 from lotwise.llm.simhash import simhash_groups
 from lotwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from lotwise.llm.url_filter import Rule, url_verdicts
@@ -87,6 +88,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives its text back.
+
+    Only a text that itself holds the mark for a space does not come back.
+    """
+    model = PieceModel(default_model())
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens",
+                          (decode_tokens(F.col("tokens"), model) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
 def span_list(spans: Column) -> Column:
     """"kind:start:end" of each span, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
