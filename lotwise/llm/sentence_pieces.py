@@ -57,6 +57,11 @@ class PieceModel:
         """The model's own encoder, without the space it puts before a text."""
         return sentencepiece.SentencePieceProcessor(model_proto=self.content)
 
+    def tokens(self, piece: str) -> bytes:
+        """The token of a piece; of a character without one, the tokens of its UTF-8 bytes."""
+        known = self.pieces.get(piece)
+        return np.array([known[0]] if known else [self.first_byte + b for b in piece.encode()], np.int32).tobytes()
+
     def surfaces(self) -> list[bytes]:
         """What each token id stands for; nothing for control tokens."""
         found = [b""] * self.encoder().get_piece_size()
@@ -82,36 +87,37 @@ def units_of(word: str, joined: set[str]) -> list[str]:
 
 
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
-    """``units`` (distinct strings in ``unit``) with their tokens in ``ids``.
+    """``units`` (distinct strings of at most :data:`LONGEST_UNIT` characters in ``unit``) with their ``pieces``.
 
     Edges are folded best score first (of equals the one that ends first,
     then the shortest): an edge whose ends are cuts with just one cut
     between them removes that cut. What lies between the last cuts are the
-    tokens. A character without a piece becomes its UTF-8 bytes.
+    pieces. An edge is one number, made of its rank, its end and 127 minus
+    its start, so that sorting them gives this order. Units in which no
+    characters can join are left out: their characters are their pieces.
     """
-    rows = [(piece, i, float(score)) for piece, (i, score) in model.pieces.items()]
-    pieces = units.sparkSession.createDataFrame(rows, "piece string, id int, score double")
+    ranks = {score: rank for rank, score in enumerate(sorted({score for _, score in model.pieces.values()}, reverse=True))}
+    rows = [(piece, ranks[score] << 14) for piece, (_, score) in model.pieces.items() if len(piece) > 1]
+    table = units.sparkSession.createDataFrame(rows, "piece string, rank long")
     longest = max(map(len, model.pieces))
     size = F.length("unit")
-    spans = (units.select("unit", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-             .select("unit", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, size))).alias("end"))
+    spans = (units.select("*", F.explode(F.sequence(F.lit(0), size - 2)).alias("start"))
+             .select("*", F.explode(F.sequence(F.col("start") + 2, F.least(F.col("start") + longest, size))).alias("end"))
              .withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))))
-    edge = F.struct((-F.col("score")).alias("order"), "end", (-F.col("start")).alias("back"), "id")
-    lattice = (spans.join(F.broadcast(pieces), "piece", "left")  # one row per piece of the vocabulary
-               .groupBy("unit").agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), edge))).alias("edges")))
+    edges = (spans.join(F.broadcast(table), "piece")  # one row per piece of the vocabulary
+             .groupBy(*units.columns)
+             .agg(F.sort_array(F.collect_list(F.col("rank") + F.col("end") * 128 + 127 - F.col("start"))).alias("edges")))
 
-    def merge(cuts: Column, e: Column) -> Column:
-        at = F.array_position(cuts, -e["back"]).cast("int")
-        return F.when((at > 0) & (F.get(cuts, at + 1) == e["end"]), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
+    def merge(cuts: Column, edge: Column) -> Column:
+        at = F.array_position(cuts, (127 - edge.bitwiseAND(F.lit(127))).cast("int")).cast("int")
+        end = F.shiftright(edge, 7).bitwiseAND(F.lit(127))
+        return F.when((at > 0) & (F.get(cuts, at + 1) == end), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
 
-    def tokens(cuts: Column) -> Column:
-        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, i: F.get(F.filter(
-            "edges", lambda e: (e["end"] == end) & (-e["back"] == F.get(cuts, i))), F.lit(0))["id"])
+    def between(cuts: Column) -> Column:
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, i: F.substring(
+            F.col("unit"), F.get(cuts, i) + 1, end - F.get(cuts, i)))
 
-    single_bytes = F.transform(F.regexp_extract_all(F.hex("unit"), F.lit("(..)"), F.lit(1)),
-                               lambda h: F.conv(h, 16, 10).cast("int") + model.first_byte)
-    folded = F.aggregate("edges", F.sequence(F.lit(0), size), merge, tokens)
-    return units.join(lattice.select("unit", F.when(F.size("edges") == 0, single_bytes).otherwise(folded).alias("ids")), "unit")
+    return edges.select(*units.columns, F.aggregate("edges", F.sequence(F.lit(0), size), merge, between).alias("pieces"))
 
 
 def _unit_counts(joined: set[str]):
@@ -119,7 +125,7 @@ def _unit_counts(joined: set[str]):
         units: Counter = Counter()
         for word, n in words.items():
             for unit in units_of(word, joined):
-                if len(unit) <= LONGEST_UNIT:
+                if 1 < len(unit) <= LONGEST_UNIT:
                     units[unit] += n
         return pd.DataFrame(list(units.items()), columns=["unit", "n"])
 
@@ -146,7 +152,7 @@ def _rare_units(common: dict[str, bytes], joined: set[str]):
             for own, key, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text_key"], batch["text"]):
                 rare: set[str] = set()
                 for word in set(words_of(text)) - plain:
-                    units = [u for u in units_of(word, joined) if u not in common and len(u) <= LONGEST_UNIT]
+                    units = [u for u in units_of(word, joined) if 1 < len(u) <= LONGEST_UNIT and u not in common]
                     rare.update(units)
                     if not units and len(plain) < _CACHED_WORDS:
                         plain.add(word)
@@ -161,23 +167,22 @@ class WordTokens(dict):
 
     def __init__(self, common: dict[str, bytes], model: PieceModel):
         super().__init__()
-        self.common, self.joined, self.encoder = common, model.joined, model.encoder()
-        self.rare: dict[str, bytes] = {}
+        self.common, self.model, self.encoder = common, model, model.encoder()
+        self.rare: dict[str, list[str]] = {}
 
     def _unit(self, unit: str) -> bytes:
         if len(unit) > LONGEST_UNIT:
             return np.array(self.encoder.encode(unit), np.int32).tobytes()
-        return self.common.get(unit) or self.rare[unit]
+        return self.common.get(unit) or b"".join(map(self.model.tokens, self.rare.get(unit, unit)))
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = tokens = b"".join([self._unit(u) for u in units_of(word, self.joined)])
+        self[word] = tokens = b"".join([self._unit(u) for u in units_of(word, self.model.joined)])
         return tokens
 
-    def encode(self, text: str | None, rare_units, rare_ids) -> np.ndarray:
+    def encode(self, text: str | None, rare_units, rare_pieces) -> np.ndarray:
         if len(self) > _CACHED_WORDS:
             self.clear()
-        self.rare = {} if rare_units is None else {
-            u: np.asarray(i, np.int32).tobytes() for u, i in zip(rare_units, rare_ids)}
+        self.rare = {} if rare_units is None else dict(zip(rare_units, rare_pieces))
         return np.frombuffer(b"".join(map(self.__getitem__, words_of(text))), np.int32)
 
 
@@ -191,16 +196,16 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     """
     checkpoint_root(docs.sparkSession)
     counts = (docs.select(F.col(text_col).alias("text")).mapInPandas(_unit_counts(model.joined), "unit string, n long")
-              .groupBy("unit").agg(F.sum("n").alias("n")).checkpoint())
+              .groupBy("unit").agg(F.sum("n").alias("n")))
     encoded = encode_units(counts, model).checkpoint()
-    common = {r.unit: np.array(r.ids, np.int32).tobytes() for r in
-              encoded.orderBy(F.desc("n"), "unit").limit(common_units).select("unit", "ids").toLocalIterator()}
+    common = {r.unit: b"".join(map(model.tokens, r.pieces)) for r in
+              encoded.orderBy(F.desc("n"), "unit").limit(common_units).select("unit", "pieces").toLocalIterator()}
     kind = docs.schema[id_col].dataType.simpleString()
     rare = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
             .mapInPandas(_rare_units(common, model.joined), f"id {kind}, text_key long, unit string")
-            .join(encoded.select("unit", "ids"), "unit")
+            .join(encoded.select("unit", "pieces"), "unit")
             .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-            .agg(F.collect_set(F.struct("unit", "ids")).alias("_rare")))
+            .agg(F.collect_set(F.struct("unit", "pieces")).alias("_rare")))
 
     def each(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words = WordTokens(common, model)
@@ -209,7 +214,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
 
     each.__annotations__ = {"columns": Iterator[tuple[pd.Series, pd.Series, pd.Series]], "return": Iterator[pd.Series]}
     joined = docs.join(rare, docs[id_col].eqNullSafe(rare["_id"]) & (F.xxhash64(docs[text_col]) == rare["_key"]), "left")
-    tokens = F.pandas_udf(each, "array<int>")(docs[text_col], F.col("_rare.unit"), F.col("_rare.ids"))
+    tokens = F.pandas_udf(each, "array<int>")(docs[text_col], F.col("_rare.unit"), F.col("_rare.pieces"))
     return joined.select(*[docs[c] for c in docs.columns if c != tokens_col], tokens.alias(tokens_col))
 
 
