@@ -31,7 +31,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONGEST_UNIT = 64
 #: The most frequent units are sent to every task, the others are joined: some 20 MB.
 COMMON_UNITS = 200_000
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 100_000
 
 
 class PieceModel:
@@ -87,7 +87,7 @@ def units_of(word: str, joined: set[str]) -> list[str]:
 
 
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
-    """``units`` (distinct strings of at most :data:`LONGEST_UNIT` characters in ``unit``) with their ``pieces``.
+    """``units`` (distinct strings of at most :data:`LONGEST_UNIT` characters in ``unit``) as ``pieces``, with spaces between.
 
     Edges are folded best score first (of equals the one that ends first,
     then the shortest): an edge whose ends are cuts with just one cut
@@ -117,7 +117,8 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
         return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, i: F.substring(
             F.col("unit"), F.get(cuts, i) + 1, end - F.get(cuts, i)))
 
-    return edges.select(*units.columns, F.aggregate("edges", F.sequence(F.lit(0), size), merge, between).alias("pieces"))
+    pieces = F.aggregate("edges", F.sequence(F.lit(0), size), merge, between)
+    return edges.select(*units.columns, F.array_join(pieces, " ").alias("pieces"))
 
 
 def _unit_counts(joined: set[str]):
@@ -149,15 +150,15 @@ def _rare_units(common: dict[str, bytes], joined: set[str]):
         plain: set[str] = set()
         for batch in batches:
             found = []
-            for own, key, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text_key"], batch["text"]):
+            for key, text in zip(batch["key"], batch["text"]):
                 rare: set[str] = set()
                 for word in set(words_of(text)) - plain:
                     units = [u for u in units_of(word, joined) if 1 < len(u) <= LONGEST_UNIT and u not in common]
                     rare.update(units)
                     if not units and len(plain) < _CACHED_WORDS:
                         plain.add(word)
-                found += [(own, key, unit) for unit in rare]
-            yield pd.DataFrame(found, columns=["id", "text_key", "unit"])
+                found += [(key, unit) for unit in rare]
+            yield pd.DataFrame(found, columns=["key", "unit"])
 
     return find
 
@@ -179,10 +180,10 @@ class WordTokens(dict):
         self[word] = tokens = b"".join([self._unit(u) for u in units_of(word, self.model.joined)])
         return tokens
 
-    def encode(self, text: str | None, rare_units, rare_pieces) -> np.ndarray:
+    def encode(self, text: str | None, rare) -> np.ndarray:
         if len(self) > _CACHED_WORDS:
             self.clear()
-        self.rare = {} if rare_units is None else dict(zip(rare_units, rare_pieces))
+        self.rare = {} if rare is None else {pieces.replace(" ", ""): pieces.split(" ") for pieces in rare}
         return np.frombuffer(b"".join(map(self.__getitem__, words_of(text))), np.int32)
 
 
@@ -198,23 +199,22 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     counts = (docs.select(F.col(text_col).alias("text")).mapInPandas(_unit_counts(model.joined), "unit string, n long")
               .groupBy("unit").agg(F.sum("n").alias("n")))
     encoded = encode_units(counts, model).checkpoint()
-    common = {r.unit: b"".join(map(model.tokens, r.pieces)) for r in
+    common = {r.unit: b"".join(map(model.tokens, r.pieces.split(" "))) for r in
               encoded.orderBy(F.desc("n"), "unit").limit(common_units).select("unit", "pieces").toLocalIterator()}
-    kind = docs.schema[id_col].dataType.simpleString()
-    rare = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-            .mapInPandas(_rare_units(common, model.joined), f"id {kind}, text_key long, unit string")
+    key = F.xxhash64(id_col, text_col)  # rows that share a key by chance only see each other's units
+    rare = (docs.select(key.alias("key"), F.col(text_col).alias("text"))
+            .mapInPandas(_rare_units(common, model.joined), "key long, unit string")
             .join(encoded.select("unit", "pieces"), "unit")
-            .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-            .agg(F.collect_set(F.struct("unit", "pieces")).alias("_rare")))
+            .groupBy(F.col("key").alias("_key")).agg(F.collect_set("pieces").alias("_rare")))
 
-    def each(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def each(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words = WordTokens(common, model)
         for batch in columns:
             yield pd.Series([words.encode(*row) for row in zip(*batch)], dtype="object")
 
-    each.__annotations__ = {"columns": Iterator[tuple[pd.Series, pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    joined = docs.join(rare, docs[id_col].eqNullSafe(rare["_id"]) & (F.xxhash64(docs[text_col]) == rare["_key"]), "left")
-    tokens = F.pandas_udf(each, "array<int>")(docs[text_col], F.col("_rare.unit"), F.col("_rare.pieces"))
+    each.__annotations__ = {"columns": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
+    joined = docs.join(rare, F.xxhash64(docs[id_col], docs[text_col]) == rare["_key"], "left")
+    tokens = F.pandas_udf(each, "array<int>")(docs[text_col], F.col("_rare"))
     return joined.select(*[docs[c] for c in docs.columns if c != tokens_col], tokens.alias(tokens_col))
 
 
