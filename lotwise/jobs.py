@@ -575,16 +575,14 @@ def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def hourly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "hourly_demand")
-    requests = windows.read_stream(spark, f"{data_dir}/sale_requests.parquet", "sale_requests")
-    return windows.run_window_counts(windows.hourly_demand(requests), ["product_id", "window_start"],
-                                     windows.HOURLY_SCHEMA, out, checkpoint)
+    return windows.run_window_counts(spark, f"{data_dir}/sale_requests.parquet", "sale_requests", windows.hourly_demand,
+                                     3600, windows.HOURLY_SCHEMA, out, checkpoint)
 
 
 def device_scan_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "scan_quality")
-    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
-    return windows.run_window_counts(windows.device_quality(reads), ["device_id", "window_start"],
-                                     windows.QUALITY_SCHEMA, out, checkpoint)
+    return windows.run_window_counts(spark, f"{data_dir}/scan_reads.parquet", "scan_reads", windows.device_quality,
+                                     600, windows.QUALITY_SCHEMA, out, checkpoint)
 
 
 def sales_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
