@@ -51,10 +51,17 @@ class SalesLedger:
                 .withColumn("quantity", (F.col("quantity") - F.coalesce("_taken", F.lit(0))).cast("int"))
                 .drop("_taken"))
 
+    def seen_before(self, epoch: int, batch: DataFrame) -> DataFrame:
+        """Earlier requests that ``batch`` may repeat: a repeat has the time of the first, so only its period is read."""
+        first, last = batch.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+        near = F.col("ts").isNull()
+        if first is not None:
+            near |= F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        return self.requests.before(epoch).filter(near).select("request_id")
+
     def process(self, batch: DataFrame, epoch: int) -> None:
-        seen = self.requests.before(epoch).select("request_id")
         fresh = (sales.unique_requests(batch).select("request_id", "product_id", "user_id", "quantity", "ts")
-                 .join(seen, "request_id", "left_anti"))
+                 .join(self.seen_before(epoch, batch), "request_id", "left_anti"))
         self.requests.write(fresh, epoch)
         fresh = self.requests.read().filter(F.col("epoch") == epoch).drop("epoch")
         allocations = sales.allocate_sales(fresh, self.products, self.stock_before(epoch))

@@ -261,6 +261,7 @@ def test_search_is_literal_and_case_insensitive(shop):
     lower = [r.lot_id for r in catalog.search_report(view, " salon ").collect()]
     assert upper == lower == [20, 21, 10]
     assert catalog.search_report(view, "G.").count() == 0
+    assert catalog.search_report(view, "salon", columns=["category", "lot_id"]).count() == 0
     assert [r.lot_id for r in catalog.search_report(view, "12").collect()] == [12]
 
 
