@@ -58,7 +58,7 @@ def address_key(url: Column) -> Column:
 
 
 def declared_target(html: Column) -> Column:
-    """Absolute URL that a page names as its canonical address or refreshes to; NULL if none."""
+    """What a page names as its canonical address or refreshes to, as written; NULL if none."""
     link = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(link, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
     meta = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0)
@@ -66,6 +66,29 @@ def declared_target(html: Column) -> Column:
     return F.coalesce(F.nullif(canonical, F.lit("")), F.nullif(refresh, F.lit("")))
 
 
+def absolute_url(target: Column, base: Column) -> Column:
+    """``target`` as seen from the page ``base``: with its scheme, host and folder where it has none, and no dot segments.
+
+    NULL if a relative target has no base with a host, or is of another kind, such as "mailto:".
+    """
+    scheme = F.regexp_extract(base, r"^(?s:(.*?))://", 1)
+    root = F.when(host_of(base) != "", F.regexp_extract(base, r"^(?s:.*?)://[^/?#]*", 0))
+    path = path_of(base)
+    folder = F.when(path == "", F.lit("/")).otherwise(F.regexp_extract(path, r"^(?s:.*)/", 0))
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    rest = F.substr(target, F.length(own) + 1)
+    full = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    parts = F.split(F.regexp_replace(full, r"/\.{1,2}$", "$0/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    resolved = F.when(full == "", full).otherwise(F.concat(F.lit("/"), F.array_join(kept, "/")))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.when(root.isNotNull(), F.concat(scheme, F.lit(":"), target)))
+            .when(target.startswith("#"), F.when(root.isNotNull(), F.concat(F.regexp_extract(base, "^[^#]*", 0), target)))
+            .when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(root, resolved, rest)))
+
+
 def url_verdicts(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None,
                  url: str = "url", html: str = "html", default: str = "allow") -> DataFrame:
     """Add ``host, path, rule, verdict`` to every page.
@@ -81,7 +104,7 @@ def url_verdicts(pages: DataFrame, rules: list[Rule], redirects: DataFrame | Non
     """
     made = ("host", "path", "rule", "verdict")
     judged = (pages.withColumns({"_key": address_key(F.col(url)), "_host": host_of(F.col(url)),
-                                 "_path": path_of(F.col(url)), "_target": declared_target(F.col(html))})
+                                 "_path": path_of(F.col(url)), "_target": absolute_url(declared_target(F.col(html)), F.col(url))})
               .withColumn("_own", best_rule(F.col("_host"), F.col("_path"), rules)))
     links = judged.select(F.col(url).alias("src"), F.col("_target").alias("dst")).filter("dst IS NOT NULL")
     if redirects is not None:

@@ -1,9 +1,12 @@
 """Rules against a plain reading of them, and decisions that follow redirects."""
 
 import re
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
 
 from lotwise.llm.jobs import URL_RULES
-from lotwise.llm.url_filter import url_verdicts
+from lotwise.llm.url_filter import absolute_url, url_verdicts
 
 SCHEMA = "page_id long, url string, html string, verdict string"
 URLS = [None, "", "no host", "http://", "HTTP://Www.Example.COM/en/x?y#z", "https://example.com", "https://example.com/",
@@ -53,3 +56,19 @@ def test_blocks_follow_redirects_unless_an_alias_is_allowed(spark):
 
 def test_empty_table(spark):
     assert url_verdicts(spark.createDataFrame([], SCHEMA), URL_RULES).count() == 0
+
+
+def test_relative_targets_are_seen_from_their_page(spark):
+    targets = ["/en/page", "//host.net/x", "next?a=b/../c", "../up", "./", "..", "?q=1", "#top", "a/./b/../c/", "https://x.org/y", "/"]
+    bases = ["https://a.org/one/two/three?x=/y", "http://a.org", "http://a.org/one"]
+    rows = [(b, t) for b in bases for t in targets]
+    got = spark.createDataFrame(rows, "base string, target string").select("*", absolute_url(F.col("target"), F.col("base")).alias("u"))
+    for r in got.collect():
+        want = urljoin(r.base, r.target)
+        assert r.u.split("#")[0] == want.split("#")[0], r
+    pages = [(1, "http://mirror.org/a", '<link rel="canonical" href="//x.net/fr/1">', ""),
+             (2, "http://x.org/b", '<meta http-equiv="refresh" content="0; url=/c">', ""),
+             (3, "http://x.org/c", '<link rel="canonical" href="http://y.net/es/1">', ""),
+             (4, "no host", '<link rel="canonical" href="/fr/1">', "")]
+    verdicts = url_verdicts(spark.createDataFrame(pages, SCHEMA), URL_RULES).collect()
+    assert {r.page_id: r.verdict for r in verdicts} == {1: "block", 2: "block", 3: "block", 4: "allow"}
