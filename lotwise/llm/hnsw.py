@@ -153,8 +153,11 @@ class Graph:
 
 
 def audited_beam(graph: Graph, queries: np.ndarray, least: float, recall: float, sample: int = 200) -> int:
-    """The smallest beam (from 16, doubling) that finds ``recall`` of the true links of some sampled queries."""
-    some = queries[np.linspace(0, len(queries) - 1, min(sample, len(queries))).astype(int)]
+    """The smallest beam (from 16, doubling) that finds ``recall`` of the true links of some sampled vectors.
+
+    Some are queries, some stored vectors, which at least have themselves to find.
+    """
+    some = np.concatenate([v[np.linspace(0, len(v) - 1, min(sample, len(v))).astype(int)] for v in (queries, graph.vectors)])
     true = int((some @ graph.vectors.T >= least).sum())
     beam = 16
     while 4 * beam < len(graph.vectors) and len(graph.within(some, least, beam)[0]) < recall * true:

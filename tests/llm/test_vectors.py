@@ -30,6 +30,17 @@ def test_graph_search_finds_near_vectors():
     assert found <= true and len(found) >= 0.995 * len(true)
 
 
+def test_audit_needs_no_links_between_queries_and_graph():
+    x = clustered(2000, 24, 2)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = Graph(x)
+    far = -x[:1]
+    far = far[(far @ x.T < 0.93).all(axis=1)]
+    assert len(far) and audited_beam(graph, far, 0.93, 0.999) < len(x) / 4
+    graph.layers[0][:] = -1  # nothing can be reached any more
+    assert audited_beam(graph, far, 0.93, 0.999) >= len(x) / 4
+
+
 def odd_rows(start):
     bad = [None, [0.0] * 6, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], []]
     return [(start + i, v, 1, "") for i, v in enumerate(bad)]
