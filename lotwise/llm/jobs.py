@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm import quality
 from lotwise.llm.embedding_dedup import embedding_groups
+from lotwise.llm.filter_audit import audit_filters, judge_documents
 from lotwise.llm.hilbert import category_level, hilbert_shards, magnitude_level
 from lotwise.llm.packing import pack_documents
 from lotwise.llm.personal_data import KINDS, find_personal_data
 from lotwise.llm.prefix_forest import nearest_neighbours
+from lotwise.llm.resampling import resample
 from lotwise.llm.sentence_pieces import PieceModel, decode_tokens, default_model, encode_texts
 from lotwise.llm.simhash import simhash_groups
 from lotwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
@@ -124,3 +127,23 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned without the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").filter(~aside))
+    return (docs.select("doc_id", aside.alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int")))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, for all orders of the filters."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return audit_filters(judged, "ABCDE")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark texts preferred."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, seed=2024)
