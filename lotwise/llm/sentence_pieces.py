@@ -31,6 +31,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONGEST_UNIT = 64
 #: The most frequent units are sent to every task, the others are joined: some 20 MB.
 COMMON_UNITS = 200_000
+#: Tasks that encode units, for each partition of the texts.
+UNIT_TASKS = 4
 _CACHED_WORDS = 100_000
 
 
@@ -196,8 +198,10 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     to every task and never changes a result.
     """
     checkpoint_root(docs.sparkSession)
-    counts = (docs.select(F.col(text_col).alias("text")).mapInPandas(_unit_counts(model.joined), "unit string, n long")
-              .groupBy("unit").agg(F.sum("n").alias("n")))
+    found = docs.select(F.col(text_col).alias("text")).mapInPandas(_unit_counts(model.joined), "unit string, n long")
+    # A unit grows to some ten edges, which are sorted; so each task gets the units of a fraction of an input partition.
+    tasks = UNIT_TASKS * found.rdd.getNumPartitions()
+    counts = found.repartition(tasks, "unit").groupBy("unit").agg(F.sum("n").alias("n"))
     encoded = encode_units(counts, model).checkpoint()
     common = {r.unit: b"".join(map(model.tokens, r.pieces.split(" "))) for r in
               encoded.orderBy(F.desc("n"), "unit").limit(common_units).select("unit", "pieces").toLocalIterator()}
