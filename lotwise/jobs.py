@@ -25,7 +25,7 @@ from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.tables import Tables
 from lotwise.sources.versions import MORE, WHOLE, current, write_version
-from lotwise.streaming import checkout, ledger, scan_rules, windows
+from lotwise.streaming import checkout, ledger, scan_sessions, windows
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
 
@@ -596,17 +596,14 @@ def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out, checkpoint = _stream_folders(spark, "scan_checkout")
     facts = checkout.catalog_facts(lambda codes: _lookup(t, codes), t.products)
-    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
-    return checkout.run_scan_checkout(reads, facts, t.products, out, checkpoint)
+    return checkout.run_scan_checkout(spark, f"{data_dir}/scan_reads.parquet", facts, t.products, out, checkpoint)
 
 
 def scan_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "scan_consensus")
-    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
-    return scan_rules.run_rule(scan_rules.consensus_stream(spark, out), reads, checkpoint)
+    return scan_sessions.run_rule(spark, scan_sessions.CONSENSUS, f"{data_dir}/scan_reads.parquet", out, checkpoint)
 
 
 def throttle_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "throttle")
-    reads = windows.read_stream(spark, f"{data_dir}/scan_reads.parquet", "scan_reads")
-    return scan_rules.run_rule(scan_rules.throttle_stream(spark, out), reads, checkpoint)
+    return scan_sessions.run_rule(spark, scan_sessions.THROTTLE, f"{data_dir}/scan_reads.parquet", out, checkpoint)
