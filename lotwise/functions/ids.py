@@ -16,14 +16,19 @@ ID_BUCKETS = 1 << 16
 
 
 def assign_ids(df: DataFrame, key_cols: list[str], out_col: str, start: Column | int = 0,
-               buckets: int = ID_BUCKETS) -> DataFrame:
+               buckets: int = ID_BUCKETS, block: int | None = None) -> DataFrame:
     """Add ``out_col`` = start + 1 .. start + n, a dense id per row of ``df``.
 
     ``key_cols`` must identify rows uniquely; ids depend only on them, so a
     rerun on the same rows gives the same ids. ``start`` is usually the
     largest id already in use (a scalar column or a number).
+
+    With ``block`` ids follow the order of the keys: a bucket then holds the
+    rows of ``block`` consecutive values of the first key, an integer.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
+    bucket = (F.pmod(F.xxhash64(*key_cols), F.lit(buckets)) if block is None
+              else F.floor(F.col(key_cols[0]) / block))
+    keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -36,13 +41,20 @@ def assign_ids(df: DataFrame, key_cols: list[str], out_col: str, start: Column |
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         keyed.withColumn("_rank", local)
-        .join(F.broadcast(offsets), "_bucket")
+        .join(F.broadcast(offsets) if block is None else offsets, "_bucket")  # blocks grow in number with the keys
         .withColumn(out_col, (start_col + F.col("_offset") + F.col("_rank")).cast("bigint"))
         .drop("_bucket", "_rank", "_offset")
     )
 
 
-def max_id(df: DataFrame, col: str) -> int:
-    """Largest id in use (0 for an empty table): one small aggregate."""
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+def max_id(df: DataFrame, col: str, *references: tuple[DataFrame, str]) -> int:
+    """Largest id in use (0 for an empty table): one small aggregate.
+
+    ``references`` are columns of other tables that refer to these ids. They
+    may point at missing records, whose ids no new record may take.
+    """
+    ids = df.select(F.col(col).alias("id"))
+    for table, column in references:
+        ids = ids.unionByName(table.select(F.col(column).alias("id")))
+    value = ids.agg(F.max("id")).first()[0]
+    return max(0, int(value)) if value is not None else 0

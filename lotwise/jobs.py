@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import max_id
-from lotwise.operators import bundles, catalog, costing, expiry, forecast, purchasing, replenish, sales, scans, staff, stock
-from lotwise.plans import batches, nightly
-from lotwise.plans.publish import Run
+from lotwise.operators import (bundles, catalog, costing, expiry, forecast, movements, purchasing, replenish, sales, scans,
+                               staff, stock, tracing)
+from lotwise.plans import batches, nightly, trading
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
+from lotwise.sources.runs import Run, current
 from lotwise.sources.tables import Tables
-from lotwise.sources.versions import MORE, WHOLE, current, write_version
 from lotwise.streaming import checkout, ledger, scan_sessions, windows
 
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
@@ -42,14 +42,13 @@ def output_folder(spark: SparkSession, label: str, stable: bool = False) -> str:
     return run_folder(spark, label)
 
 
-def publish(spark: SparkSession, table: str, df: DataFrame, kind: str = WHOLE,
-            partition_by: tuple[str, ...] = ()) -> None:
-    """Write a new version of a table below ``lotwise.output.dir``, for later jobs to read, else a new run folder.
+def shop_folder(spark: SparkSession) -> str:
+    """Where jobs change tables: ``lotwise.output.dir``, so that later jobs see it, else a new run folder."""
+    return spark.conf.get("lotwise.output.dir", None) or run_folder(spark, "shop")
 
-    WHOLE replaces the table (repriced products, depleted lots); MORE adds
-    rows to it (new alerts, lots, products).
-    """
-    write_version(df, output_folder(spark, table, stable=True), kind, partition_by)
+
+def new_run(spark: SparkSession, label: str) -> Run:
+    return Run(spark, shop_folder(spark), label)
 
 
 def dialect(spark: SparkSession) -> str:
@@ -149,17 +148,17 @@ def weighted_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(t.lots, t.products)
-    prices = costing.reprice_products(t.products, costs)
-    publish(spark, "products", costing.repriced_catalog(t.products, prices))
+    run = new_run(spark, "repricing")
+    prices = run.write("prices", costing.reprice_products(t.products, costs))
+    run.write("products", costing.repriced_catalog(t.products, prices))
+    run.commit()
     return prices
 
 
 def append_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     costs = costing.weighted_average_cost(t.lots, t.products)
-    history = costing.append_price_history(t.price_history, costs, business_date(spark))
-    publish(spark, "price_history", history, partition_by=("as_of",))
-    return history
+    return batches.replace_history_day(t, new_run(spark, "history"), costs, business_date(spark), costing.WEB_ORIGIN)
 
 
 def history_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +178,10 @@ def expiring_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     expiring = expiry.expiring_lots(t.lots, business_date(spark))
-    new = expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id"))
-    publish(spark, "alerts", new.select("alert_id", "lot_id", "status"), MORE)
+    run = new_run(spark, "alerts")
+    new = run.write("new_alerts", expiry.raise_alerts(t.alerts, expiring, max_id(t.alerts, "alert_id")))
+    run.add("alerts", new.select("alert_id", "lot_id", "status"))
+    run.commit()
     return new
 
 
@@ -215,19 +216,16 @@ def allocate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deplete_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the open sale requests; return every lot before and after."""
     t = Tables(spark, data_dir)
-    allocations = _allocations(t)
-    publish(spark, "lots", sales.depleted_table(t.lots, allocations))
-    return sales.deplete_lots(t.lots, allocations)
+    return sales.deplete_lots(t.lots, batches.sell(t, new_run(spark, "sales")))
 
 
 def post_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    allocations = _allocations(t)
-    headers = sales.post_sales(allocations, t.sale_requests)
-    publish(spark, "sales", headers.select("sale_id", "user_id", "subtotal", "total"))
-    publish(spark, "sale_lines", sales.sale_lines(allocations))
-    return headers
+    """Fill the open sale requests; return the headers of all sales so far."""
+    run = new_run(spark, "sales")
+    batches.sell(Tables(spark, data_dir), run)
+    return current(spark, run.root, "sales")
 
 
 def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +263,35 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "supplier_id", "demand", "usable", "order_units", "unit_cost", "order_cost")
 
 
+def _dated_allocations(t: Tables) -> DataFrame:
+    return sales.allocate_sales(t.sale_requests, t.products, t.lots, detail=True)
+
+
+def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tracing.trace_lots(t.lots, _dated_allocations(t))
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return movements.inventory_turnover(t.lots, t.products, _allocations(t), t.sale_requests)
+
+
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return movements.stock_movements(t.lots, t.products, t.sale_requests)
+
+
+def replacement_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return movements.replacement_margin(_dated_allocations(t), t.products, t.price_history)
+
+
+def shelf_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return movements.shelf_refill(t.lots, t.products, t.sale_requests, business_date(spark))
+
+
 def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.slow_movers(t.products, t.lots, t.sale_requests, business_date(spark))
@@ -391,21 +418,18 @@ def validate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    normalized, decisions = _decisions(t)
-    updated = purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(normalized, decisions))
-    publish(spark, "products", updated)
+    run = new_run(spark, "purchase_prices")
+    updated = run.write("products", purchasing.apply_purchase_prices(t.products, purchasing.accepted_lines(*_decisions(t))))
+    run.commit()
     return updated
 
 
 def receive_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lines = purchasing.accepted_lines(*_decisions(t))
-    earlier = current(None, spark, os.path.join(t.changes, "received_lines")) if t.changes else None
-    if earlier is not None:  # goods are received once
-        lines = lines.join(earlier, ["purchase_id", "line_no"], "left_anti")
-    received = purchasing.receive_lots(lines, t.purchases, business_date(spark), max_id(t.lots, "lot_id"))
-    publish(spark, "lots", purchasing.new_lot_rows(received), MORE)
-    publish(spark, "received_lines", received.select("purchase_id", "line_no"), MORE)
+    lines = t.not_in(purchasing.accepted_lines(*_decisions(t)), "received_lines", ["purchase_id", "line_no"])
+    run = new_run(spark, "receipt")
+    received = batches.new_lots(t, run, lines, business_date(spark))
+    run.commit()
     return received
 
 
@@ -441,11 +465,25 @@ def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     decisions = catalog.load_suppliers(t.suppliers)
-    accepted = t.suppliers.join(decisions.filter("accepted").select("supplier_id"), "supplier_id", "left_semi")
-    publish(spark, "accepted_suppliers", accepted)
+    run = new_run(spark, "suppliers")
+    run.write("accepted_suppliers",
+              t.suppliers.join(decisions.filter("accepted").select("supplier_id"), "supplier_id", "left_semi"))
+    run.commit()
     return decisions
 
 
+def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids that point at missing records."""
+    t = Tables(spark, data_dir)
+    names = {name for table, _, target, _ in tracing.REFERENCES for name in (table, target)}
+    return tracing.audit_references({name: getattr(t, name) for name in names})
+
+
+def consolidate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge suppliers that share a tax number; write them, and lots and purchases with the surviving ids."""
+    return batches.consolidate_suppliers(Tables(spark, data_dir), new_run(spark, "merged_suppliers"))
+
+
 # Scans -----------------------------------------------------------------------
 
 def _valid_reads(t: Tables) -> DataFrame:
@@ -484,10 +522,18 @@ def lookup_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup(t, _valid_reads(t))
 
 
+def last_product_id(t: Tables) -> int:
+    """Highest id that a product has or that lots, requests or past prices refer to."""
+    return max_id(t.products, "product_id", (t.lots, "product_id"), (t.sale_requests, "product_id"),
+                  (t.price_history, "product_id"))
+
+
 def register_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    new = catalog.register_barcodes(_valid_reads(t), t.products, max_id(t.products, "product_id"))
-    publish(spark, "products", new.select(t.products.columns), MORE)
+    run = new_run(spark, "barcodes")
+    new = run.write("registered", catalog.register_barcodes(_valid_reads(t), t.products, last_product_id(t)))
+    run.add("products", new.select(t.products.columns))
+    run.commit()
     return new
 
 
@@ -497,8 +543,10 @@ def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     signups = Tables(spark, data_dir).staff_signups
     decisions = staff.load_staff(signups)
     records = staff.staff_records(signups, decisions)
-    publish(spark, "persons", staff.persons(records))
-    publish(spark, "users", staff.users(records))
+    run = new_run(spark, "staff")
+    run.write("persons", staff.persons(records))
+    run.write("users", staff.users(records))
+    run.commit()
     return decisions
 
 
@@ -513,18 +561,13 @@ def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Published batches ---------------------------------------------------------------
 
-def _run(spark: SparkSession, label: str) -> Run:
-    folder = output_folder(spark, label)
-    return Run(spark, folder, "run")
-
-
 def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nightly.nightly_close(Tables(spark, data_dir), output_folder(spark, "nightly", stable=True),
+    return nightly.nightly_close(Tables(spark, data_dir), shop_folder(spark),
                                  business_date(spark))
 
 
 def nightly_close_cli(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nightly.nightly_close_cli(Tables(spark, data_dir), output_folder(spark, "nightly", stable=True),
+    return nightly.nightly_close_cli(Tables(spark, data_dir), shop_folder(spark),
                                      business_date(spark))
 
 
@@ -533,36 +576,40 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.control_totals(frames["costs"], frames["expiring"], frames["new_alerts"])
 
 
+def trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trading.trading_day(spark, data_dir, shop_folder(spark), business_date(spark))
+
+
 def sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.sales_batch(Tables(spark, data_dir), _run(spark, "sales_batch"))
+    return batches.sales_batch(Tables(spark, data_dir), new_run(spark, "sales_batch"))
 
 
 def purchase_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.purchase_intake(Tables(spark, data_dir), _run(spark, "purchase_intake"), business_date(spark))
+    return batches.purchase_intake(Tables(spark, data_dir), new_run(spark, "purchase_intake"), business_date(spark))
 
 
 def expiry_offer_builder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.expiry_offers(Tables(spark, data_dir), _run(spark, "expiry_offers"))
+    return batches.expiry_offers(Tables(spark, data_dir), new_run(spark, "expiry_offers"))
 
 
 def offer_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.offer_document_load(Tables(spark, data_dir), _run(spark, "offer_documents"))
+    return batches.offer_document_load(Tables(spark, data_dir), new_run(spark, "offer_documents"))
 
 
 def cost_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.cost_history_load(Tables(spark, data_dir), _run(spark, "cost_history"), business_date(spark))
+    return batches.cost_history_load(Tables(spark, data_dir), new_run(spark, "cost_history"), business_date(spark))
 
 
 def staff_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.staff_onboarding(Tables(spark, data_dir), _run(spark, "staff"))
+    return batches.staff_onboarding(Tables(spark, data_dir), new_run(spark, "staff"))
 
 
 def supplier_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.supplier_onboarding(Tables(spark, data_dir), _run(spark, "suppliers"))
+    return batches.supplier_onboarding(Tables(spark, data_dir), new_run(spark, "suppliers"))
 
 
 def sales_feed_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batches.sales_feed_margins(Tables(spark, data_dir), _run(spark, "sales_feed"))
+    return batches.sales_feed_margins(Tables(spark, data_dir), new_run(spark, "sales_feed"))
 
 
 # Streams -----------------------------------------------------------------------
@@ -596,7 +643,8 @@ def scan_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out, checkpoint = _stream_folders(spark, "scan_checkout")
     facts = checkout.catalog_facts(lambda codes: _lookup(t, codes), t.products)
-    return checkout.run_scan_checkout(spark, f"{data_dir}/scan_reads.parquet", facts, t.products, out, checkpoint)
+    return checkout.run_scan_checkout(spark, f"{data_dir}/scan_reads.parquet", facts, t.products, last_product_id(t), out,
+                                      checkpoint)
 
 
 def scan_consensus_stream(spark: SparkSession, data_dir: str) -> DataFrame:

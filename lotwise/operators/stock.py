@@ -327,10 +327,10 @@ FROM lots l JOIN products p ON p.product_id = l.product_id
 WHERE l.quantity > 0
 """
 
-_CATEGORY_SQL = "CASE WHEN regexp_matches(rtrim(p.category), '^\\s*$') THEN NULL ELSE rtrim(p.category) END"
+CATEGORY_SQL = "CASE WHEN regexp_matches(rtrim(p.category), '^\\s*$') THEN NULL ELSE rtrim(p.category) END"
 
 STOCK_VALUATION_SQL = f"""
-SELECT {_CATEGORY_SQL} AS category, COUNT(*) AS lots, CAST(SUM(l.quantity) AS BIGINT) AS units,
+SELECT {CATEGORY_SQL} AS category, COUNT(*) AS lots, CAST(SUM(l.quantity) AS BIGINT) AS units,
        CAST(COALESCE(SUM(l.quantity * l.unit_cost), 0) AS DECIMAL(22,2)) AS cost_value,
        CAST(COALESCE(SUM(l.quantity * p.sale_price), 0) AS DECIMAL(22,2)) AS sale_value
 FROM lots l JOIN products p ON p.product_id = l.product_id
@@ -339,7 +339,7 @@ GROUP BY 1
 """
 
 EXPIRED_STOCK_VALUE_SQL = f"""
-SELECT {_CATEGORY_SQL} AS category,
+SELECT {CATEGORY_SQL} AS category,
        upper(trim(split_part(rtrim(l.location), '-', 1))) AS zone,
        COUNT(*) AS lots, CAST(SUM(l.quantity) AS BIGINT) AS units,
        CAST(COALESCE(SUM(l.quantity * l.unit_cost), 0) AS DECIMAL(22,2)) AS cost_value,
@@ -360,7 +360,7 @@ GROUP BY e.supplier_id, s.name
 """
 
 LOT_AGING_SQL = f"""
-SELECT {_CATEGORY_SQL} AS category, CAST(floor(({{as_of}} - l.received_date) / 30) AS INTEGER) AS age_bucket,
+SELECT {CATEGORY_SQL} AS category, CAST(floor(({{as_of}} - l.received_date) / 30) AS INTEGER) AS age_bucket,
        CAST(floor(({{as_of}} - l.received_date) / 30) AS INTEGER) * 30 AS age_from_days,
        COUNT(*) AS lots, CAST(SUM(l.quantity) AS BIGINT) AS units,
        CAST(COALESCE(SUM(l.quantity * l.unit_cost), 0) AS DECIMAL(22,2)) AS cost_value

@@ -1,41 +1,60 @@
 """Batch jobs that load, validate and publish: sales, purchases, offers,
-cost history, staff and suppliers. Each writes its tables and a
-quarantine of rejected input into one run folder."""
+cost history, staff and suppliers. Each writes the shop tables it changes and
+a quarantine of rejected input as one run."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import assign_ids, max_id
-from lotwise.operators import bundles, catalog, costing, purchasing, sales, staff
-from lotwise.plans.publish import Run
+from lotwise.operators import bundles, catalog, costing, purchasing, sales, staff, tracing
 from lotwise.sources import fixed_width, offers_json
+from lotwise.sources.runs import Run, write_history_day
 from lotwise.sources.tables import Tables
 
 
-def sales_batch(t: Tables, run: Run, per_unit: bool = False) -> DataFrame:
-    """Fill requests FEFO, deplete lots, post headers and lines, record shortfall."""
-    allocations = run.write("allocations", sales.allocate_sales(t.sale_requests, t.products, t.lots, detail=True))
+def sell(t: Tables, run: Run, per_unit: bool = False) -> DataFrame:
+    """Fill open requests FEFO; deplete lots and post headers and lines from that one allocation.
+
+    A request is handled once, also when it is left short: requests that an
+    earlier run has handled are left out. Returns the allocations.
+    """
+    requests = run.write("requests", t.not_in(sales.unique_requests(t.sale_requests), "handled_requests", ["request_id"]))
+    allocations = run.write("allocations", sales.allocate_sales(requests, t.products, t.lots, detail=True))
     run.write("lots", sales.depleted_table(t.lots, allocations))
-    run.write("sales", sales.post_sales(allocations, t.sale_requests))
-    run.write("sale_lines", sales.sale_lines(allocations, per_unit))
-    run.write("shortfall", sales.shortfall(allocations))
-    result = run.write("filled", sales.sales_batch(allocations, t.sale_requests))
+    run.add("sales", sales.post_sales(allocations, requests))
+    run.add("sale_lines", sales.sale_lines(allocations, per_unit))
+    run.add("shortfall", sales.shortfall(allocations))
+    run.add("handled_requests", requests.select("request_id"))
     run.commit()
-    return result
+    return allocations
+
+
+def sales_batch(t: Tables, run: Run, per_unit: bool = False) -> DataFrame:
+    """The filled (request, lot) rows of :func:`sell`."""
+    return sales.sales_batch(sell(t, run, per_unit), t.sale_requests)
+
+
+def new_lots(t: Tables, run: Run, lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Add one lot for each of ``lines``; no alert may refer to its id yet."""
+    last = max_id(t.lots, "lot_id", (t.alerts, "lot_id"))
+    received = run.write("received", purchasing.receive_lots(lines, t.purchases, as_of, last))
+    run.add("lots", purchasing.new_lot_rows(received))
+    run.add("received_lines", received.select("purchase_id", "line_no"))
+    return received
 
 
 def purchase_intake(t: Tables, run: Run, as_of: dt.date) -> DataFrame:
-    """Normalise and validate purchases, add one lot per accepted line, update prices."""
+    """Normalise and validate purchases, add one lot per accepted line, update prices. Goods are received once."""
     normalized = run.write("normalized_lines", purchasing.normalize_purchases(t.purchase_lines))
     decisions = run.write("decisions", purchasing.validate_purchases(t.purchases, normalized, t.products))
     run.write("quarantine", decisions.filter(~F.col("accepted")))
-    lines = purchasing.accepted_lines(normalized, decisions)
-    received = run.write("received", purchasing.receive_lots(lines, t.purchases, as_of, max_id(t.lots, "lot_id")))
-    run.write("lots", t.lots.unionByName(purchasing.new_lot_rows(received)))
+    lines = t.not_in(purchasing.accepted_lines(normalized, decisions), "received_lines", ["purchase_id", "line_no"])
+    received = new_lots(t, run, lines, as_of)
     run.write("products", purchasing.apply_purchase_prices(t.products, lines))
     run.commit()
     return received
@@ -68,6 +87,16 @@ def offer_document_load(t: Tables, run: Run) -> DataFrame:
     return offers.select("path", "line_no", "offer_id", "name", "bundle_price", "markup_pct", "items")
 
 
+def replace_history_day(t: Tables, run: Run, costs: DataFrame, as_of: dt.date, origin: str) -> DataFrame:
+    """Record ``costs`` in the price history of ``as_of``; only that day is written. Returns the whole history."""
+    before = t.price_history
+    day = F.col("as_of") == F.lit(as_of)
+    new = costing.history_rows(costs, as_of, origin)
+    write_history_day(t.spark, run.root, costing.replace_history(before.filter(day), new))
+    written = t.spark.read.schema(before.schema).parquet(os.path.join(run.root, "price_history")).filter(day)
+    return before.filter(~day).unionByName(written)
+
+
 def cost_history_load(t: Tables, run: Run, as_of: dt.date, origin: str = costing.WEB_ORIGIN) -> DataFrame:
     """Load cost history files into the price history, replacing same-day rows of the origin.
 
@@ -78,10 +107,9 @@ def cost_history_load(t: Tables, run: Run, as_of: dt.date, origin: str = costing
     order = F.struct("path", "line_no")
     latest = (parsed.filter(F.col("reject_reason").isNull()).groupBy("product_id")
               .agg(F.max_by("avg_cost", order).alias("avg_cost"), F.max_by("markup_pct", order).alias("markup_pct")))
-    history = costing.replace_history(t.price_history, costing.history_rows(latest, as_of, origin))
-    result = run.write("price_history", history, partition_by=["as_of"])
+    history = replace_history_day(t, run, latest, as_of, origin)
     run.commit()
-    return result.select("product_id", "as_of", "avg_cost", "markup_pct", "origin")
+    return history
 
 
 def staff_onboarding(t: Tables, run: Run) -> DataFrame:
@@ -100,11 +128,24 @@ def supplier_onboarding(t: Tables, run: Run) -> DataFrame:
     """Accept suppliers with a new tax number; publish the directory."""
     decisions = run.write("decisions", catalog.load_suppliers(t.suppliers))
     run.write("quarantine", decisions.filter(~F.col("accepted")))
-    accepted = run.write("suppliers", catalog.onboarded_suppliers(t.suppliers, decisions))
+    accepted = run.write("directory", catalog.onboarded_suppliers(t.suppliers, decisions))
     run.commit()
     return accepted.orderBy("name", "supplier_id")
 
 
+def consolidate_suppliers(t: Tables, run: Run) -> DataFrame:
+    """Merge suppliers that share a tax number and point their lots and purchases at the survivor."""
+    survivors = run.write("survivors", tracing.surviving_ids(t.suppliers))
+    merged = run.write("merged", tracing.merged_suppliers(t.suppliers, survivors))
+    run.write("suppliers", merged.select(t.suppliers.columns))
+    for name, rows in (("lots", t.lots), ("purchases", t.purchases)):
+        moved = run.write(name, tracing.point_at_survivors(rows, survivors))
+        counts = moved.groupBy("supplier_id").agg(F.count(F.lit(1)).alias(name))
+        merged = merged.join(counts, "supplier_id", "left").na.fill(0, [name])
+    run.commit()
+    return merged.select("supplier_id", "name", "phone", "records", "lots", "purchases")
+
+
 def sales_feed_margins(t: Tables, run: Run) -> DataFrame:
     """Parse feed files, quarantine bad lines, write the margin report per input file."""
     feed = run.write("feed", fixed_width.ingest_sales_feed(t.inbox_lines))

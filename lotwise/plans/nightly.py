@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.ids import max_id
 from lotwise.functions.money import apply_markup, cents_sql, half_up_sql
 from lotwise.operators import costing, expiry
-from lotwise.plans.publish import Run
+from lotwise.plans.batches import replace_history_day
+from lotwise.sources.runs import Run
 from lotwise.sources.tables import Tables
 
 
@@ -66,36 +67,39 @@ def nightly_frames(t: Tables, as_of: dt.date, settings: NightlySettings = WEB) -
     return {"costs": costs, "expiring": expiring, "new_alerts": new_alerts}
 
 
-def run_nightly_close(t: Tables, out_root: str, as_of: dt.date, settings: NightlySettings = WEB) -> Run:
-    """Run the batch for ``as_of`` into ``<out_root>/as_of=<date>``; a committed run is left as it is."""
-    label = f"{settings.origin.replace(' ', '_')}-as_of={as_of.isoformat()}"
-    run = Run(t.spark, out_root, label)
-    if run.committed:
-        return run
+def run_nightly_close(t: Tables, root: str, as_of: dt.date, settings: NightlySettings = WEB) -> Run:
+    """Close the night of ``as_of`` in the shop folder ``root``; a night that is closed stays as it is.
+
+    The control totals are counted while the tables are written.
+    """
+    label = f"close-{settings.origin.replace(' ', '_')}-{as_of.isoformat()}"
+    if done := Run.finished(t.spark, root, label):
+        return done
+    run = Run(t.spark, root, label)
     frames = nightly_frames(t, as_of, settings)
     costs = run.write("costs", frames["costs"])
     prices = run.write("prices", close_prices(t.products, costs, settings.reprice))
-    run.write("products", costing.repriced_catalog(t.products, prices))
-    history = costing.replace_history(t.price_history, costing.history_rows(costs, as_of, settings.origin))
-    run.write("price_history", history, partition_by=["as_of"])
-    expiring = run.write("expiring_lots", frames["expiring"])
-    new_alerts = run.write("new_alerts", frames["new_alerts"])
-    run.write("alerts", t.alerts.unionByName(new_alerts.select("alert_id", "lot_id", "status")))
-    totals = run.write("control_totals", control_totals(costs, expiring, new_alerts))
-    run.commit(totals.first().asDict())
-    return run
-
-
-def nightly_close(t: Tables, out_root: str, as_of: dt.date) -> DataFrame:
+    if settings.reprice:
+        run.write("products", costing.repriced_catalog(t.products, prices))
+    replace_history_day(t, run, costs, as_of, settings.origin)
+    run.write("expiring_lots", frames["expiring"])
+    run.write("new_alerts", frames["new_alerts"])
+    run.add("alerts", run.read("new_alerts").select("alert_id", "lot_id", "status"))
+    run.write("control_totals", t.spark.createDataFrame(
+        [(run.rows["costs"], run.rows["expiring_lots"], run.rows["new_alerts"])],
+        "cost_records bigint, expiring_records bigint, new_alerts bigint"))
+    return run.commit()
+
+
+def nightly_close(t: Tables, root: str, as_of: dt.date) -> DataFrame:
     """Web batch; returns product_id, avg_cost, markup_pct, old_price, new_price."""
-    return run_nightly_close(t, out_root, as_of, WEB).read("prices")
+    return run_nightly_close(t, root, as_of, WEB).read("prices")
 
 
-def nightly_close_cli(t: Tables, out_root: str, as_of: dt.date) -> DataFrame:
+def nightly_close_cli(t: Tables, root: str, as_of: dt.date) -> DataFrame:
     """Command-line batch; returns the price history rows it writes."""
-    run = run_nightly_close(t, out_root, as_of, CLI)
-    return run.read("costs").select("product_id", F.lit(as_of).alias("as_of"), "avg_cost", "markup_pct",
-                                    F.lit(CLI.origin).alias("origin"))
+    costs = run_nightly_close(t, root, as_of, CLI).read("costs")
+    return costing.history_rows(costs, as_of, CLI.origin)
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

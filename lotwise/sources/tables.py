@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.schemas import RAW_TEXT, TABLES
-from lotwise.sources.versions import current
+from lotwise.sources import runs
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -43,18 +43,24 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 class Tables:
     """Lazily loaded, conformed tables of one data folder, as earlier jobs have changed them.
 
-    Changes are looked for in ``lotwise.output.dir``, where jobs publish
-    them; without that setting every job sees the data folder as it is.
+    Changes are looked for in ``changes``, the shop's folder, which defaults
+    to ``lotwise.output.dir``; without either every job sees the data folder
+    as it is.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, changes: str | None = None):
         self.spark = spark
         self.source = source
-        self.changes = spark.conf.get("lotwise.output.dir", None)
+        self.changes = changes or spark.conf.get("lotwise.output.dir", None)
 
     def load(self, name: str) -> DataFrame:
         table = load_table(self.spark, self.source, name)
-        return current(table, self.spark, os.path.join(self.changes, name)) if self.changes else table
+        return runs.current(self.spark, self.changes, name, table) if self.changes else table
+
+    def not_in(self, rows: DataFrame, record: str, key: list[str]) -> DataFrame:
+        """``rows`` without those that earlier runs have recorded as handled in the table ``record``."""
+        handled = runs.current(self.spark, self.changes, record) if self.changes else None
+        return rows if handled is None else rows.join(handled, key, "left_anti")
 
     @cached_property
     def products(self) -> DataFrame:
@@ -82,7 +88,8 @@ class Tables:
 
     @cached_property
     def price_history(self) -> DataFrame:
-        return self.load("price_history")
+        table = load_table(self.spark, self.source, "price_history")
+        return runs.price_history(self.spark, self.changes, table) if self.changes else table
 
     @cached_property
     def purchases(self) -> DataFrame:

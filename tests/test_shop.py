@@ -9,7 +9,7 @@ import pytest
 
 from lotwise.operators import bundles, catalog, costing, expiry, purchasing, staff, stock
 from lotwise.plans import nightly
-from lotwise.plans.publish import Run
+from lotwise.sources.runs import Run, current, price_history
 from lotwise.schemas import TABLES
 
 AS_OF = dt.date(2026, 1, 10)
@@ -129,9 +129,8 @@ def test_nightly_close_rerun_changes_nothing(spark, shop, scratch_dir):
                                              (1, AS_OF, D("1.00"), D("1.00"), "BATCH COBOL")],
                                             TABLES["price_history"])
     first = sorted(nightly.nightly_close(t, scratch_dir, AS_OF).collect())
-    run = Run(spark, scratch_dir, f"BATCH_COBOL-as_of={AS_OF.isoformat()}")
-    assert run.committed
-    history = run.read("price_history").filter("product_id = 1").collect()
+    run = Run.finished(spark, scratch_dir, f"close-BATCH_COBOL-{AS_OF.isoformat()}")
+    history = price_history(spark, scratch_dir, t.price_history).filter("product_id = 1").collect()
     assert [(r.avg_cost) for r in history] == [D("113.00")]
     new_alerts = run.read("new_alerts").collect()
     assert {r.lot_id for r in new_alerts} == set()
@@ -226,10 +225,9 @@ def test_command_line_close_keeps_prices_and_alerts_in_stock_lots_only(spark, sh
     rows = {r.product_id: r for r in nightly.nightly_close_cli(t, scratch_dir, AS_OF).collect()}
     assert {p: (r.avg_cost, r.origin) for p, r in rows.items()} == {1: (D("113.00"), "COBOL_BATCH"),
                                                                    2: (D("1.01"), "COBOL_BATCH")}
-    run = Run(spark, scratch_dir, f"COBOL_BATCH-as_of={AS_OF.isoformat()}")
+    run = Run.finished(spark, scratch_dir, f"close-COBOL_BATCH-{AS_OF.isoformat()}")
     assert {r.lot_id for r in run.read("new_alerts").collect()} == {10, 11}
-    repriced = {r.product_id: r.sale_price for r in run.read("products").collect()}
-    assert repriced[1] == D("200.00") and repriced[2] == D("150.00")
+    assert current(spark, scratch_dir, "products", products) is products  # prices stay as they are
     totals = run.read("control_totals").first()
     assert (totals.cost_records, totals.expiring_records, totals.new_alerts) == (2, 2, 2)
 
