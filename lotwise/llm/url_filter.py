@@ -1,9 +1,10 @@
 """URL filtering with block decisions that follow a page to its aliases.
 
 Host and path rules decide first. Pages no rule speaks about take the
-decision of their redirect class: all addresses connected by redirects,
-canonical links or trivial spelling variants are one page under several
-names, so a block on one name holds for all, unless one is explicitly allowed.
+decision of their redirect class: all addresses connected by redirects or
+canonical links are one page under several names, so a block on one name
+holds for all, unless one is explicitly allowed. Nothing else joins two
+addresses, however alike they look.
 """
 
 from __future__ import annotations
@@ -48,21 +49,26 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def address_key(url: Column) -> Column:
-    """The address without spelling variants: scheme, "www." or "m.", query, fragment, ".html", final "/".
+    """The address as it is requested: with its query, without the fragment; NULL when the URL has no host.
 
-    NULL when the URL has no host.
+    An empty path is requested as "/".
     """
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(path_of(url), r"(\.html?|/)$", "")
-    return F.when(host != "", F.concat(host, path))
+    host, path = host_of(url), path_of(url)
+    scheme = F.lower(F.regexp_extract(url, r"^(?s:(.*?))://", 1))
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
+    return F.when(host != "", F.concat(scheme, F.lit("://"), host, F.when(path == "", F.lit("/")).otherwise(path), query))
 
 
 def declared_target(html: Column) -> Column:
     """What a page names as its canonical address or refreshes to, as written; NULL if none."""
-    link = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
-    canonical = F.regexp_extract(link, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
-    meta = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0)
-    refresh = F.regexp_extract(meta, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1)
+
+    def first_tag(name: str, attribute: str) -> Column:
+        # Whole tags first, without looking back, so that broken pages take no longer than others.
+        tags = F.regexp_extract_all(html, F.lit(rf"(?i)<{name}\b[^<>]*+>"), F.lit(0))
+        return F.get(F.filter(tags, lambda tag: tag.rlike(rf"(?i)\b{attribute}\b")), F.lit(0))
+
+    canonical = F.regexp_extract(first_tag("link", "rel=[\"']?canonical"), r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
+    refresh = F.regexp_extract(first_tag("meta", "http-equiv=[\"']?refresh"), r"(?i)\burl=[\"']?([^\"'\s>]+)", 1)
     return F.coalesce(F.nullif(canonical, F.lit("")), F.nullif(refresh, F.lit("")))
 
 

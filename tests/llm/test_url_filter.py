@@ -1,6 +1,7 @@
 """Rules against a plain reading of them, and decisions that follow redirects."""
 
 import re
+import time
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def test_blocks_follow_redirects_unless_an_alias_is_allowed(spark):
     rows = [
         (1, "http://mirror.org/a", canonical.format("http://mirror.org/b"), ""),
         (2, "http://mirror.org/b", refresh.format("http://x.net/fr/1"), ""),  # a blocked address
-        (3, "https://www.mirror.org/a/?page=2", None, ""),  # a spelling of page 1
+        (3, "https://www.mirror.org/a/", None, ""),  # looks like page 1, but nothing links them
+        (8, "http://mirror.org/a?id=1", None, ""),  # so does this
         (4, "http://fine.org/a", canonical.format("http://y.net/es/1"), ""),
         (5, "http://fine.org/a#top", canonical.format("http://z.com/"), ""),  # also an allowed address
         (6, "http://other.org/a", None, ""),
@@ -51,7 +53,23 @@ def test_blocks_follow_redirects_unless_an_alias_is_allowed(spark):
                                   "src string, dst string")
     got = url_verdicts(spark.createDataFrame(rows, SCHEMA), URL_RULES, redirects=crawl).collect()
     assert {r.page_id: r.verdict for r in got} == {
-        1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "block"}
+        1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
+
+
+def test_pages_that_differ_in_their_query_are_judged_apart(spark):
+    blocked = '<link href="http://x.net/fr/1" rel=canonical>'
+    rows = [(1, "http://a.org/view?id=1", blocked, ""), (2, "http://a.org/view?id=2", None, ""),
+            (3, "http://a.org/view?id=1#part", None, "")]
+    got = {r.page_id: r.verdict for r in url_verdicts(spark.createDataFrame(rows, SCHEMA), URL_RULES).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_broken_tags_take_no_longer_than_whole_ones(spark):
+    pages = ["<link " * 170_000, "<link" + " rel=canonical" * 70_000, "<meta http-equiv=refresh " * 40_000 + ">"]
+    rows = [(i, f"http://a.org/{i}", html, "") for i, html in enumerate(pages)]
+    start = time.monotonic()
+    assert url_verdicts(spark.createDataFrame(rows, SCHEMA), URL_RULES).filter("verdict = 'allow'").count() == 3
+    assert time.monotonic() - start < 20
 
 
 def test_empty_table(spark):
