@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.ids import max_id
 from lotwise.operators import (bundles, catalog, costing, expiry, forecast, movements, purchasing, replenish, sales, scans,
                                staff, stock, tracing)
-from lotwise.plans import batches, nightly, trading
+from lotwise.plans import batches, inbox, nightly, trading
 from lotwise.session import run_folder
 from lotwise.sources import fixed_width, offers_json
 from lotwise.sources.runs import Run, current
@@ -368,12 +368,7 @@ def _saved_offers(t: Tables) -> DataFrame:
 
 def save_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the accepted offer documents, write headers and items; return the items."""
-    offers = _saved_offers(Tables(spark, data_dir))
-    folder = output_folder(spark, "offers")
-    bundles.offer_headers(offers).write.parquet(f"{folder}/offers")
-    items = bundles.offer_item_rows(offers)
-    items.select("offer_id", "item_pos", "product_id", "quantity").write.parquet(f"{folder}/offer_items")
-    return items
+    return bundles.offer_item_rows(batches.save_offers(Tables(spark, data_dir), new_run(spark, "offers")))
 
 
 def offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,6 +380,12 @@ def offer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.offer_detail(bundles.offer_item_rows(_saved_offers(t)), t.products)
 
 
+def offer_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bundles.offer_review(offers_json.ingest_offers(t.inbox_lines), t.products, _costs(t),
+                                stock.stock_on_hand(t.products, t.lots))
+
+
 def bundle_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return bundles.bundle_categories(t.alerts, t.lots, t.products, t.category_rules)
@@ -592,6 +593,11 @@ def expiry_offer_builder(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.expiry_offers(Tables(spark, data_dir), new_run(spark, "expiry_offers"))
 
 
+def inbox_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files that are new; return a control row for every file."""
+    return inbox.inbox_load(Tables(spark, data_dir), shop_folder(spark), business_date(spark))
+
+
 def offer_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.offer_document_load(Tables(spark, data_dir), new_run(spark, "offer_documents"))
 

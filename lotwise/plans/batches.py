@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.ids import assign_ids, max_id
 from lotwise.operators import bundles, catalog, costing, purchasing, sales, staff, tracing
 from lotwise.sources import fixed_width, offers_json
-from lotwise.sources.runs import Run, write_history_day
+from lotwise.sources.runs import Run, current, write_history_day
 from lotwise.sources.tables import Tables
 
 
@@ -60,31 +60,45 @@ def purchase_intake(t: Tables, run: Run, as_of: dt.date) -> DataFrame:
     return received
 
 
+def last_offer_id(run: Run) -> int:
+    """Highest id of the offers that earlier runs have saved."""
+    saved = current(run.spark, run.root, "offers")
+    return 0 if saved is None else max_id(saved, "offer_id")
+
+
 def expiry_offers(t: Tables, run: Run, pick: int = bundles.DEFAULT_PICK,
                   markup_pct: float = bundles.DEFAULT_MARKUP) -> DataFrame:
-    """A priced clearance bundle for every pending alert that has candidates."""
-    pending = bundles.pending_only(t.alerts)
+    """A priced clearance bundle for every pending alert that has candidates and no bundle yet."""
+    pending = t.not_in(bundles.pending_only(t.alerts), "offered_alerts", ["alert_id"])
     candidates = bundles.bundle_candidates(pending, t.lots, t.products, t.category_rules)
     priced = bundles.price_bundles(candidates, pending, t.lots, t.products, markup_pct, pick)
-    offers = run.write("bundles", assign_ids(priced, ["alert_id"], "offer_id", 0).select(
+    offers = run.write("bundles", assign_ids(priced, ["alert_id"], "offer_id", last_offer_id(run)).select(
         "alert_id", "offer_id", "name", "bundle_price", "markup_pct", "items"))
-    run.write("offers", bundles.offer_headers(offers))
-    run.write("offer_items", offers.select("offer_id", F.posexplode("items").alias("item_pos", "item")).select(
+    run.add("offered_alerts", offers.select("alert_id"))
+    run.add("offers", bundles.offer_headers(offers))
+    run.add("offer_items", offers.select("offer_id", F.posexplode("items").alias("item_pos", "item")).select(
         "offer_id", (F.col("item_pos") + 1).alias("item_pos"), "item.product_id", "item.quantity"))
     run.commit()
     return offers
 
 
-def offer_document_load(t: Tables, run: Run) -> DataFrame:
-    """Load offer documents, quarantine rejects, save offers and items."""
+def save_offers(t: Tables, run: Run) -> DataFrame:
+    """Load offer documents, quarantine rejects, save offers and items. A document is saved once; returns the new offers."""
     documents = run.write("documents", offers_json.ingest_offers(t.inbox_lines))
     run.write("quarantine", documents.filter(F.col("reject_reason").isNotNull()).select(
         "path", "line_no", "reject_reason"))
-    offers = run.write("numbered", bundles.number_offers(documents))
-    run.write("offers", bundles.offer_headers(offers))
-    run.write("offer_items", bundles.offer_item_rows(offers).select("offer_id", "item_pos", "product_id", "quantity"))
+    fresh = t.not_in(documents, "saved_documents", ["path", "line_no"])
+    offers = run.write("numbered", bundles.number_offers(fresh, last_offer_id(run)))
+    run.add("saved_documents", offers.select("path", "line_no"))
+    run.add("offers", bundles.offer_headers(offers))
+    run.add("offer_items", bundles.offer_item_rows(offers).select("offer_id", "item_pos", "product_id", "quantity"))
     run.commit()
-    return offers.select("path", "line_no", "offer_id", "name", "bundle_price", "markup_pct", "items")
+    return offers
+
+
+def offer_document_load(t: Tables, run: Run) -> DataFrame:
+    """The offers of :func:`save_offers` with their items."""
+    return save_offers(t, run).select("path", "line_no", "offer_id", "name", "bundle_price", "markup_pct", "items")
 
 
 def replace_history_day(t: Tables, run: Run, costs: DataFrame, as_of: dt.date, origin: str) -> DataFrame:

@@ -19,7 +19,9 @@ from lotwise.operators import sales
 from lotwise.streaming.epoch_log import EpochLog, run_to_end
 
 REQUESTS = "request_id bigint, product_id bigint, user_id bigint, quantity int, ts timestamp"
-TAKEN = "lot_id bigint, taken bigint"  # cumulative units taken per lot, one snapshot per epoch
+TAKEN = "lot_id bigint, taken bigint"  # units taken per lot by all epochs up to one, written now and then
+#: A micro-batch reads the last totals and the sale lines of fewer epochs than this.
+EPOCHS_PER_TOTAL = 50
 LINES = ("request_id bigint, lot_id bigint, product_id bigint, user_id bigint, units int, "
          "sale_price decimal(10,2), unit_cost decimal(10,2), line_total decimal(20,2), cost_total decimal(20,2)")
 HEADERS = "sale_id bigint, user_id bigint, units bigint, subtotal decimal(20,2), total decimal(20,2)"
@@ -39,10 +41,11 @@ class SalesLedger:
         self.short = EpochLog(spark, os.path.join(folder, "shortfall"), SHORT)
 
     def taken_before(self, epoch: int) -> DataFrame:
-        """Units taken per lot by all earlier micro-batches: the latest cumulative snapshot."""
-        rows = self.taken.before(epoch)
-        last = rows.agg(F.max("epoch")).first()[0]
-        return (rows.filter(F.col("epoch") == last) if last is not None else rows).drop("epoch")
+        """Units taken per lot by all earlier micro-batches: the latest totals and the sale lines after them."""
+        last = (epoch - 1) // EPOCHS_PER_TOTAL * EPOCHS_PER_TOTAL if epoch else 0
+        totals = self.taken.before(epoch).filter(F.col("epoch") == last).drop("epoch")
+        later = self.lines.before(epoch).filter(F.col("epoch") > last).select("lot_id", F.col("units").alias("taken"))
+        return totals.unionByName(later).groupBy("lot_id").agg(F.sum("taken").cast("bigint").alias("taken"))
 
     def stock_before(self, epoch: int) -> DataFrame:
         """The lots with the units taken by earlier micro-batches removed."""
@@ -67,12 +70,10 @@ class SalesLedger:
         allocations = sales.allocate_sales(fresh, self.products, self.stock_before(epoch))
         self.lines.write(sales.sales_batch(allocations, fresh), epoch)
         written = self.lines.read().filter(F.col("epoch") == epoch).drop("epoch")
-        # Cumulative per-lot totals, so the next micro-batch reads one snapshot
-        # instead of every earlier epoch.
-        delta = written.groupBy("lot_id").agg(F.sum("units").cast("bigint").alias("taken"))
-        total = (self.taken_before(epoch).unionByName(delta).groupBy("lot_id")
-                 .agg(F.sum("taken").cast("bigint").alias("taken")))
-        self.taken.write(total, epoch)
+        if epoch % EPOCHS_PER_TOTAL == 0:
+            own = written.select("lot_id", F.col("units").cast("bigint").alias("taken"))
+            self.taken.write(self.taken_before(epoch).unionByName(own).groupBy("lot_id")
+                             .agg(F.sum("taken").cast("bigint").alias("taken")), epoch)
         self.headers.write(
             written.groupBy(F.col("request_id").alias("sale_id"), "user_id")
             .agg(F.sum("units").cast("bigint").alias("units"),
