@@ -16,6 +16,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,11 +25,16 @@ from pyspark.sql import functions as F
 
 from lotwise.session import checkpoint_root
 
-WORD = re.compile(r"[^\W\d_]+")
-QUOTES = re.compile("[\"“”„«»‹›]")
+#: Words may hold digits and the signs that stand in for letters, as in "m0ron" or "id!ot".
+WORD = re.compile(r"[^\W_]+(?:[$@!*]+[^\W_]+)*")
+#: Quotation marks; not the apostrophe inside a word.
+MARK = re.compile(r"[\"“”„«»‹›‘]|(?<!\w)['’]|['’](?!\w)")
 STEM_LENGTHS = range(3, 11)
-#: Terms at least this long may be misspelled by one edit; shorter ones would match half the dictionary.
+#: A beginning of a word may be misspelled by one edit if it is at least this long. Terms from
+#: ``FUZZY_WORD`` letters on may be misspelled too, but then have to be the whole word; with still
+#: fewer letters an edit would turn a term into half the short words there are.
 FUZZY_LENGTH = 6
+FUZZY_WORD = 4
 #: A term's hits must be this many times as frequent in toxic documents as in clean ones.
 LEAST_RATIO = 8
 #: How much of a term's evidence counts for a kind of hit never seen in training: (misspelled, quoted).
@@ -46,11 +52,11 @@ class FuzzyTrie:
     def __init__(self, terms: list[str]):
         self.next: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
-        self.fuzzy: list[bool] = [False]  # a long enough term lies below this node
+        self.fuzzy: list[bool] = [False]  # a term that may be misspelled lies below this node
         for term in terms:
             node = 0
             for letter in term:
-                self.fuzzy[node] |= len(term) >= FUZZY_LENGTH
+                self.fuzzy[node] |= len(term) >= FUZZY_WORD
                 if letter not in self.next[node]:
                     self.next[node][letter] = len(self.next)
                     self.next.append({})
@@ -58,10 +64,11 @@ class FuzzyTrie:
                     self.fuzzy.append(False)
                 node = self.next[node][letter]
             self.term[node] = term
-            self.fuzzy[node] |= len(term) >= FUZZY_LENGTH
+            self.fuzzy[node] |= len(term) >= FUZZY_WORD
         self.states: dict[frozenset, int] = {}
         self.nodes: list[frozenset] = []
         self.hits: list[tuple[tuple[str, int], ...]] = []
+        self.ends: list[tuple[str, ...]] = []  # short terms that the word, if it ends here, misspells
         self.moves: list[dict[str, int]] = []
         self.start = self._state({(0, 0)})
 
@@ -76,6 +83,8 @@ class FuzzyTrie:
             self.moves.append({})
             self.hits.append(tuple((self.term[n], e) for n, e in key if self.term[n]
                                    and (e == 0 or len(self.term[n]) >= FUZZY_LENGTH)))
+            self.ends.append(tuple(self.term[n] for n, e in key if self.term[n] and e
+                                   and FUZZY_WORD <= len(self.term[n]) < FUZZY_LENGTH))
         return self.states[key]
 
     def _move(self, state: int, letter: str) -> int:
@@ -90,7 +99,7 @@ class FuzzyTrie:
         return found
 
     def find(self, word: str) -> dict[str, int]:
-        """Terms that ``word`` starts with, and the edits needed."""
+        """Terms that ``word`` starts with, or short ones that it misspells, and the edits needed."""
         found: dict[str, int] = {}
         state = self.start
         for letter in word:
@@ -99,9 +108,25 @@ class FuzzyTrie:
                 break
             for term, spent in self.hits[state]:
                 found[term] = min(spent, found.get(term, 1))
+        else:
+            for term in self.ends[state]:
+                found.setdefault(term, 1)
         return found
 
 
+def opens(text: str, at: int) -> bool:
+    """Whether the quotation mark at ``at`` opens a quotation: by the spaces around it, else by its shape."""
+    before, after = text[at - 1:at].strip(" \t\r\n([{"), text[at + 1:at + 2].strip(" \t\r\n.,;:!?)]}")
+    return not before if bool(before) != bool(after) else text[at] in "“„«‹‘"
+
+
+def is_quoted(text: str, start: int, end: int, window: int) -> bool:
+    """Whether the nearest mark before a word opens a quotation and the nearest one after it closes one."""
+    before = [m.start() for m in MARK.finditer(text, max(0, start - window), start)]
+    after = MARK.search(text, end, end + window)
+    return bool(before and after) and opens(text, before[-1]) and not opens(text, after.start())
+
+
 class HitFinder:
     """Finds lexicon hits in whole texts; remembers words it has seen."""
 
@@ -122,7 +147,7 @@ class HitFinder:
     def hits(self, text: str | None) -> tuple[int, Counter]:
         """Number of words, and how often each (term, edits, quoted) occurs.
 
-        Quoted: a quotation mark stands within the window on both sides.
+        Quoted: the word stands in a quotation that opens and closes within the window.
         """
         lowered = (text or "").lower()
         words = WORD.findall(lowered)
@@ -130,9 +155,7 @@ class HitFinder:
         if {w for w in set(words) if self._best(w)}:
             for m in WORD.finditer(lowered):
                 if hit := self._best(m[0]):
-                    quoted = bool(QUOTES.search(lowered, max(0, m.start() - self.window), m.start())
-                                  and QUOTES.search(lowered, m.end(), m.end() + self.window))
-                    found[(*hit, quoted)] += 1
+                    found[(*hit, is_quoted(lowered, m.start(), m.end(), self.window))] += 1
         return len(words), found
 
 
@@ -168,7 +191,7 @@ class ToxicityModel:
 def stems(text: str) -> Counter:
     """How often each word beginning that may become a term occurs in a text."""
     counts: Counter = Counter()
-    for word, n in Counter(WORD.findall(text.lower())).items():
+    for word, n in Counter(filter(str.isalpha, WORD.findall(text.lower()))).items():
         for length in STEM_LENGTHS:
             if len(word) < length:
                 break
@@ -195,28 +218,33 @@ def choose_terms(held: list[set[str]], weight: dict[str, float], least: int, cov
     """Greedy cover: stems that tell most about toxic documents not yet covered ``cover`` times.
 
     Of equals, the longest. Copies of one document thus add no more than a
-    few of its words.
+    few of its words. What a stem tells only falls as others are chosen, so
+    a stem is looked at again only when it is next in line.
     """
     left = [cover] * len(held)
     where: dict[str, list[int]] = {}
     for i, own in enumerate(held):
         for stem in own:
             where.setdefault(stem, []).append(i)
+    queue = [(-len(docs) * weight[stem], -len(stem), stem) for stem, docs in where.items()]
+    heapify(queue)
     chosen: list[str] = []
-    while where:
-        gains = {s: sum(left[i] > 0 for i in docs) for s, docs in where.items()}
-        best = max(where, key=lambda s: (gains[s] * weight[s], len(s), s))
-        if gains[best] < least:
-            break
-        chosen.append(best)
-        for i in where[best]:
+    while queue:
+        worth, length, stem = heappop(queue)
+        gain = sum(left[i] > 0 for i in where[stem])
+        if gain < least or any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+            continue
+        if -gain * weight[stem] > worth:
+            heappush(queue, (-gain * weight[stem], length, stem))
+            continue
+        chosen.append(stem)
+        for i in where[stem]:
             left[i] -= 1
-        where = {s: d for s, d in where.items() if gains[s] >= least and not s.startswith(best) and not best.startswith(s)}
     return chosen
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", max_labelled: int = 20_000,
-                 max_stems: int = 2_000, least_docs: int = 2, cover: int = 2, window: int = 40) -> ToxicityModel:
+                 least_docs: int = 2, cover: int = 2, window: int = 40) -> ToxicityModel:
     """Learn a lexicon from ``labels`` (doc_id, toxic 0/1) of ``docs``.
 
     At most about ``max_labelled`` labelled documents are used, chosen by a
@@ -240,7 +268,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", max
     weight = F.log((F.col("toxic") / totals.toxic) / ((F.col("clean") + 0.5) / totals.clean))
     telling = {r.stem: r.weight for r in counted.filter(f"stem <> '' AND documents >= {int(least_docs)}")
                .select("stem", "documents", weight.alias("weight")).filter(F.col("weight") >= math.log(LEAST_RATIO))
-               .orderBy(F.desc(F.col("documents") * F.col("weight")), "stem").limit(max_stems).collect()}
+               .collect()}  # words that documents of the sample share
 
     def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

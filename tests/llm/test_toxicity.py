@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lotwise.llm.toxicity import FUZZY_LENGTH, FuzzyTrie, HitFinder, fit_toxicity
+from lotwise.llm.toxicity import FUZZY_LENGTH, FUZZY_WORD, FuzzyTrie, HitFinder, fit_toxicity
 
 
 def distance(a, b):
@@ -27,6 +27,8 @@ def test_trie_finds_terms_a_word_starts_with(terms, word):
         elif len(term) >= FUZZY_LENGTH and word[:1] == term[0] and any(
                 distance(term[1:], word[1:n]) <= 1 for n in range(len(term) - 1, len(term) + 2) if n <= len(word)):
             want[term] = 1
+        elif FUZZY_WORD <= len(term) < FUZZY_LENGTH and word[:1] == term[0] and distance(term[1:], word[1:]) == 1:
+            want[term] = 1
     assert FuzzyTrie(terms).find(word) == want
 
 
@@ -37,6 +39,21 @@ def test_hits_tell_quotation_from_use():
     assert finder.hits(None) == (0, {}) and finder.hits("")[0] == 0
 
 
+def test_short_terms_are_found_misspelled_as_whole_words():
+    finder = HitFinder(["scum", "moron", "idiot", "ass"], window=30)
+    hits = finder.hits("scun sc0m m0ron id!ot idiott scumbag | morning asx 2024")[1]
+    assert hits == {("scum", 1, False): 2, ("moron", 1, False): 1, ("idiot", 1, False): 1, ("idiot", 0, False): 1,
+                    ("scum", 0, False): 1}
+
+
+def test_only_a_pair_of_marks_around_a_word_quotes_it():
+    texts = {'"hello" and then you wretch, "bye"': False, "they said 'you wretch' again": True, "don't you wretch, it's late": False,
+             "« wretch » is what they said": True, "»wretch«, they said": True, '("wretch")': True, '"wretch': False,
+             "„wretch“ was written": True, "the dogs' wretch of an owner's": False}
+    finder = HitFinder(["wretch"], window=40)
+    assert {t: [*finder.hits(t)[1]] for t in texts} == {t: [("wretch", 0, quoted)] for t, quoted in texts.items()}
+
+
 def made_up_corpus(n, seed):
     """Invented words; toxic documents hold an invented insult now and then, sometimes misspelled."""
     rng = random.Random(seed)
