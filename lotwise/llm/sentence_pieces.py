@@ -1,10 +1,11 @@
-"""SentencePiece encoding and decoding over a relational lattice.
-
-Texts are cut where no piece of the vocabulary could join two characters, so
-each distinct unit between cuts is encoded once. All substrings of a unit
-are joined to the piece table; the pieces found are the edges of its
-lattice, and folding them in the order of their scores gives the unit's
-tokens, the same as the model's own encoder.
+"""SentencePiece encoding and decoding over a lattice of pieces.
+
+The substrings of a word that the piece table knows are the edges of its
+lattice. Of all paths through it just one has no two neighbours that the
+model's merges would have joined or cut otherwise, and it gives the same
+tokens as the model's own encoder. Folding the edges from left to right finds
+it in one pass, however long the word is, and each task remembers the words it
+has met. Texts stay where they are: nothing is shuffled or sent to the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,17 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from lotwise.session import checkpoint_root
-
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Longer units (such as one letter repeated thousands of times) are left to the model's own encoder.
-LONGEST_UNIT = 64
-#: The most frequent units are sent to every task, the others are joined: some 20 MB.
-COMMON_UNITS = 200_000
-#: Tasks that encode units, for each partition of the texts.
-UNIT_TASKS = 4
+# What a task remembers; these change its speed and memory, never a result.
 _CACHED_WORDS = 100_000
+_CACHED_LENGTH = 40
+_CACHED_PAIRS = 200_000
+_NO_PIECE = -1
 
 
 class PieceModel:
@@ -51,18 +48,29 @@ class PieceModel:
         self.first_byte = model.piece_to_id("<0x00>")
         self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in ids
                        if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))}
-        self.joined = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
-        if any(pair[1] == SPACE != pair[0] for pair in self.joined):
+        self.ids = {piece: i for piece, (i, _) in self.pieces.items()}
+        sizes: dict[str, set[int]] = {}
+        for piece in self.pieces:
+            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+        #: How long the pieces are that end in the same two characters.
+        self.sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("no piece may reach over the start of a word")
 
     def encoder(self) -> sentencepiece.SentencePieceProcessor:
         """The model's own encoder, without the space it puts before a text."""
         return sentencepiece.SentencePieceProcessor(model_proto=self.content)
 
-    def tokens(self, piece: str) -> bytes:
-        """The token of a piece; of a character without one, the tokens of its UTF-8 bytes."""
-        known = self.pieces.get(piece)
-        return np.array([known[0]] if known else [self.first_byte + b for b in piece.encode()], np.int32).tobytes()
+    def merged(self, text: str) -> list[str]:
+        """A short text after all merges: the pair that makes the best piece first, of equals the leftmost."""
+        parts = list(text)
+        while True:
+            joined = [self.pieces.get(a + b, (0, -np.inf))[1] for a, b in zip(parts, parts[1:])]
+            best = max(joined, default=-np.inf)
+            if best == -np.inf:
+                return parts
+            at = joined.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def surfaces(self) -> list[bytes]:
         """What each token id stands for; nothing for control tokens."""
@@ -82,157 +90,85 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-def units_of(word: str, joined: set[str]) -> list[str]:
-    """``word`` cut wherever no piece holds the two characters side by side."""
-    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joined), len(word)]
-    return [word[a:b] for a, b in zip(cuts, cuts[1:])]
-
-
-def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
-    """``units`` (distinct strings of at most :data:`LONGEST_UNIT` characters in ``unit``) as ``pieces``, with spaces between.
-
-    Edges are folded best score first (of equals the one that ends first,
-    then the shortest): an edge whose ends are cuts with just one cut
-    between them removes that cut. What lies between the last cuts are the
-    pieces. An edge is one number, made of its rank, its end and 127 minus
-    its start, so that sorting them gives this order. Units in which no
-    characters can join are left out: their characters are their pieces.
-    """
-    ranks = {score: rank for rank, score in enumerate(sorted({score for _, score in model.pieces.values()}, reverse=True))}
-    rows = [(piece, ranks[score] << 14) for piece, (_, score) in model.pieces.items() if len(piece) > 1]
-    table = units.sparkSession.createDataFrame(rows, "piece string, rank long")
-    longest = max(map(len, model.pieces))
-    size = F.length("unit")
-    spans = (units.select("*", F.explode(F.sequence(F.lit(0), size - 2)).alias("start"))
-             .select("*", F.explode(F.sequence(F.col("start") + 2, F.least(F.col("start") + longest, size))).alias("end"))
-             .withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))))
-    edges = (spans.join(F.broadcast(table), "piece")  # one row per piece of the vocabulary
-             .groupBy(*units.columns)
-             .agg(F.sort_array(F.collect_list(F.col("rank") + F.col("end") * 128 + 127 - F.col("start"))).alias("edges")))
-
-    def merge(cuts: Column, edge: Column) -> Column:
-        at = F.array_position(cuts, (127 - edge.bitwiseAND(F.lit(127))).cast("int")).cast("int")
-        end = F.shiftright(edge, 7).bitwiseAND(F.lit(127))
-        return F.when((at > 0) & (F.get(cuts, at + 1) == end), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
-
-    def between(cuts: Column) -> Column:
-        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, i: F.substring(
-            F.col("unit"), F.get(cuts, i) + 1, end - F.get(cuts, i)))
-
-    pieces = F.aggregate("edges", F.sequence(F.lit(0), size), merge, between)
-    return edges.select(*units.columns, F.array_join(pieces, " ").alias("pieces"))
-
-
-def _unit_counts(joined: set[str]):
-    def flush(words: Counter) -> pd.DataFrame:
-        units: Counter = Counter()
-        for word, n in words.items():
-            for unit in units_of(word, joined):
-                if 1 < len(unit) <= LONGEST_UNIT:
-                    units[unit] += n
-        return pd.DataFrame(list(units.items()), columns=["unit", "n"])
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                words.update(words_of(text))
-                if len(words) > _CACHED_WORDS:
-                    yield flush(words)
-                    words.clear()
-        yield flush(words)
-
-    return count
-
-
-def _rare_units(common: dict[str, bytes], joined: set[str]):
-    """Per text the units that are not common."""
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plain: set[str] = set()
-        for batch in batches:
-            found = []
-            for key, text in zip(batch["key"], batch["text"]):
-                rare: set[str] = set()
-                for word in set(words_of(text)) - plain:
-                    units = [u for u in units_of(word, joined) if 1 < len(u) <= LONGEST_UNIT and u not in common]
-                    rare.update(units)
-                    if not units and len(plain) < _CACHED_WORDS:
-                        plain.add(word)
-                found += [(key, unit) for unit in rare]
-            yield pd.DataFrame(found, columns=["key", "unit"])
-
-    return find
-
-
 class WordTokens(dict):
-    """Tokens of words, as bytes; put together from their units when first asked for."""
+    """Tokens of words, as bytes; found in the word's lattice when first asked for."""
 
-    def __init__(self, common: dict[str, bytes], model: PieceModel):
+    def __init__(self, model: PieceModel):
         super().__init__()
-        self.common, self.model, self.encoder = common, model, model.encoder()
-        self.rare: dict[str, list[str]] = {}
-
-    def _unit(self, unit: str) -> bytes:
-        if len(unit) > LONGEST_UNIT:
-            return np.array(self.encoder.encode(unit), np.int32).tobytes()
-        return self.common.get(unit) or b"".join(map(self.model.tokens, self.rare.get(unit, unit)))
+        self.model = model
+        self.names = {i: piece for piece, i in model.ids.items()}
+        self.neighbours: dict[tuple[int, int], bool] = {}
+
+    def _stay(self, pair: tuple[int, int]) -> bool:
+        """Whether two neighbours come out of the merges as they are."""
+        names = [self.names[i] for i in pair if i != _NO_PIECE]
+        if len(self.neighbours) >= _CACHED_PAIRS:
+            self.neighbours.clear()
+        self.neighbours[pair] = stay = self.model.merged("".join(names)) == names
+        return stay
+
+    def path(self, word: str) -> list[int]:
+        """The one path through the lattice on which all neighbours stay: the last edge of each beginning of ``word``.
+
+        A merge sees nothing but the two parts it joins, so a path is what the
+        merges leave if each pair of neighbours is. Every beginning of the word
+        has one such path. A character without a piece joins with nothing.
+        """
+        ids, sizes, known = self.model.ids, self.model.sizes, self.neighbours
+        last = [_NO_PIECE]
+        for end in range(1, len(word) + 1):
+            edge = _NO_PIECE
+            for size in sizes.get(word[end - 2:end], (1,)):
+                if size <= end and (found := ids.get(word[end - size:end])) is not None:
+                    pair = last[end - size], found
+                    stay = known.get(pair)
+                    if self._stay(pair) if stay is None else stay:
+                        edge = found
+                        break
+            last.append(edge)
+        return last
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = tokens = b"".join([self._unit(u) for u in units_of(word, self.model.joined)])
-        return tokens
+        last, tokens, end = self.path(word), [], len(word)
+        while end:
+            if last[end] == _NO_PIECE:
+                tokens += [self.model.first_byte + b for b in reversed(word[end - 1].encode())]
+                end -= 1
+            else:
+                tokens.append(last[end])
+                end -= len(self.names[last[end]])
+        found = array("i", reversed(tokens)).tobytes()
+        if len(word) <= _CACHED_LENGTH:
+            self[word] = found
+        return found
 
-    def encode(self, text: str | None, rare) -> np.ndarray:
+    def encode(self, text: str | None) -> np.ndarray:
         if len(self) > _CACHED_WORDS:
             self.clear()
-        self.rare = {} if rare is None else {pieces.replace(" ", ""): pieces.split(" ") for pieces in rare}
         return np.frombuffer(b"".join(map(self.__getitem__, words_of(text))), np.int32)
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
-                 tokens_col: str = "tokens", common_units: int = COMMON_UNITS) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """``docs`` with the token ids of every whole text in ``tokens_col``, without begin and end tokens.
 
     All rows and columns stay (a column named ``tokens_col`` is replaced);
-    NULL and empty texts have no tokens. ``common_units`` bounds what is sent
-    to every task and never changes a result.
+    NULL and empty texts have no tokens.
     """
-    checkpoint_root(docs.sparkSession)
-    found = docs.select(F.col(text_col).alias("text")).mapInPandas(_unit_counts(model.joined), "unit string, n long")
-    # A unit grows to some ten edges, which are sorted; so each task gets the units of a fraction of an input partition.
-    tasks = UNIT_TASKS * found.rdd.getNumPartitions()
-    counts = found.repartition(tasks, "unit").groupBy("unit").agg(F.sum("n").alias("n"))
-    encoded = encode_units(counts, model).checkpoint()
-    common = {r.unit: b"".join(map(model.tokens, r.pieces.split(" "))) for r in
-              encoded.orderBy(F.desc("n"), "unit").limit(common_units).select("unit", "pieces").toLocalIterator()}
-    key = F.xxhash64(id_col, text_col)  # rows that share a key by chance only see each other's units
-    rare = (docs.select(key.alias("key"), F.col(text_col).alias("text"))
-            .mapInPandas(_rare_units(common, model.joined), "key long, unit string")
-            .join(encoded.select("unit", "pieces"), "unit")
-            .groupBy(F.col("key").alias("_key")).agg(F.collect_set("pieces").alias("_rare")))
-
-    def each(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        words = WordTokens(common, model)
+
+    def each(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = WordTokens(model)
         for batch in columns:
-            yield pd.Series([words.encode(*row) for row in zip(*batch)], dtype="object")
+            yield pd.Series([words.encode(text) for text in batch], dtype="object")
 
-    each.__annotations__ = {"columns": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    joined = docs.join(rare, F.xxhash64(docs[id_col], docs[text_col]) == rare["_key"], "left")
-    tokens = F.pandas_udf(each, "array<int>")(docs[text_col], F.col("_rare"))
-    return joined.select(*[docs[c] for c in docs.columns if c != tokens_col], tokens.alias(tokens_col))
+    each.__annotations__ = {"columns": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return docs.withColumn(tokens_col, F.pandas_udf(each, "array<int>")(F.col(text_col)))
 
 
 def decode_tokens(tokens: Column, model: PieceModel) -> Column:
     """The text that token ids stand for; NULL for NULL. Bytes that are no UTF-8 become U+FFFD."""
-    surfaces = model.surfaces()
-
-    def each(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in columns:
-            yield pd.Series([None if ids is None else b"".join([surfaces[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
-                             for ids in batch], dtype="object")
-
-    each.__annotations__ = {"columns": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(each, "string")(tokens)
+    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces())), ",")
+    spelled = F.array_join(F.transform(tokens, lambda i: F.get(surfaces, i)), "")
+    return F.make_valid_utf8(F.unhex(F.substring(spelled, 3, 2**31 - 1)).cast("string"))  # without the first space
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from lotwise.llm.sentence_pieces import PieceModel, decode_tokens, default_model, encode_texts
+from lotwise.llm.sentence_pieces import PieceModel, WordTokens, decode_tokens, default_model, encode_texts
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public tokenizer files")
 SCHEMA = "doc_id long, text string, unit string, tokens string"
@@ -24,12 +24,11 @@ def odd_texts():
     yield from ["".join(rng.choices("aeinrst ", k=300)) for _ in range(50)]
 
 
-@pytest.mark.parametrize("common_units", [0, 50, 200_000])
-def test_tokens_equal_the_models_own(spark, common_units):
+def test_tokens_equal_the_models_own(spark):
     texts = [*odd_texts()]
     rows = [(None if i % 7 == 0 else i // 2, t, "clash", "clash") for i, t in enumerate(texts)] + [(1, texts[4], "", "")] * 3
     model = PieceModel(default_model())
-    got = (encode_texts(spark.createDataFrame(rows, SCHEMA), model, common_units=common_units)
+    got = (encode_texts(spark.createDataFrame(rows, SCHEMA), model)
            .withColumn("decoded", decode_tokens(F.col("tokens"), model)).collect())
     own = sentencepiece.SentencePieceProcessor(model_file=default_model())
     assert len(got) == len(rows) and sorted(r.text or "" for r in got) == sorted(t or "" for _, t, *_ in rows)
@@ -38,6 +37,14 @@ def test_tokens_equal_the_models_own(spark, common_units):
         assert r.decoded == (r.text or "")
 
 
+def test_long_words_take_linear_time():
+    rng = random.Random(6)
+    model = PieceModel(default_model())
+    words, own = WordTokens(model), model.encoder()
+    for word in ("=" * 300_000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/", k=300_000)), "漢字かな" * 50_000):
+        assert words.encode(word).tolist() == own.encode("▁" + word)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert encode_texts(docs, PieceModel(default_model())).count() == 0
