@@ -109,11 +109,14 @@ def span_list(spans: Column) -> Column:
         ":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_kind(spans: Column, rank: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("bigint")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per known format, their checksum, and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("bigint").alias(f"n_{KINDS[k]}")
-              for k in range(4)]
+    counts = [count_kind(F.col("base"), k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.sort_array(F.concat("base", "learned"))).alias("spans"))
 
