@@ -37,6 +37,13 @@ def test_bundle_top_k_is_limited_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in _plan(jobs.bundle_candidates(spark, small_dir))
 
 
+def test_code_sketches_are_not_shuffled(spark, small_dir):
+    plan = _plan(jobs.distinct_codes_approx(spark, small_dir)).splitlines()
+    sketched = [i for i, line in enumerate(plan) if "approx_count_distinct" in line]
+    assert len(sketched) == 2
+    assert not any("Exchange" in line for line in plan[sketched[0]:sketched[1]])
+
+
 def test_only_scanner_folds_use_python(spark, small_dir):
     assert "MapInPandas" in _plan(jobs.accept_scans(spark, small_dir))
     assert "MapInPandas" not in _plan(jobs.allocate_sales(spark, small_dir))
