@@ -37,6 +37,11 @@ def test_bundle_top_k_is_limited_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in _plan(jobs.bundle_candidates(spark, small_dir))
 
 
+def test_bundles_are_not_ranked_per_alert_product(spark, small_dir):
+    windows = [line for line in _plan(jobs.bundle_candidates(spark, small_dir)).splitlines() if "Window" in line]
+    assert windows and all("cat_key" in line for line in windows)
+
+
 def test_code_sketches_are_not_shuffled(spark, small_dir):
     plan = _plan(jobs.distinct_codes_approx(spark, small_dir)).splitlines()
     sketched = [i for i, line in enumerate(plan) if "approx_count_distinct" in line]
