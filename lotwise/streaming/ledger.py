@@ -67,7 +67,9 @@ class SalesLedger:
                  .join(self.seen_before(epoch, batch), "request_id", "left_anti"))
         self.requests.write(fresh, epoch)
         fresh = self.requests.read().filter(F.col("epoch") == epoch).drop("epoch")
-        allocations = sales.allocate_sales(fresh, self.products, self.stock_before(epoch))
+        # Sale lines and shortfall are written from one allocation.
+        allocations = sales.allocate_sales(fresh, self.products, self.stock_before(epoch), detail=True,
+                                           unique=True).checkpoint()
         self.lines.write(sales.sales_batch(allocations, fresh), epoch)
         written = self.lines.read().filter(F.col("epoch") == epoch).drop("epoch")
         if epoch % EPOCHS_PER_TOTAL == 0:

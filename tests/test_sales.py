@@ -94,3 +94,18 @@ def test_matches_unit_loop_on_random_shop(spark, blocks):
             taken[lot_id] += units
     quantity = {lot[0]: lot[3] for lot in lots}
     assert all(taken[lot] <= quantity[lot] for lot in taken)
+
+
+def test_shortfall_of_each_kind(spark):
+    """Partly filled, sold out, without lots, without a price, unknown and missing products."""
+    ts = dt.datetime(2026, 1, 5, 8)
+    requests = spark.createDataFrame([(i, p, 1, 4, ts + dt.timedelta(hours=i)) for i, p in
+                                      enumerate([1, 1, 1, 2, 3, 9, None])], TABLES["sale_requests"].simpleString())
+    products = spark.createDataFrame([(1, Decimal(5)), (2, Decimal(6)), (3, None)],
+                                     "product_id bigint, sale_price decimal(10,2)")
+    lots = spark.createDataFrame(
+        [(10, 1, 7, 6, Decimal(2), None), (30, 3, 7, 6, Decimal(2), None)],
+        "lot_id bigint, product_id bigint, supplier_id bigint, quantity int, unit_cost decimal(10,2), expiry_date date")
+    got = sales.allocate_sales(requests, products, lots, unique=True).collect()
+    assert sorted((r.request_id, r.lot_id or 0, r.units) for r in got) == [
+        (0, 10, 4), (1, 0, 2), (1, 10, 2), (2, 0, 4), (3, 0, 4), (4, 0, 4), (5, 0, 4), (6, 0, 4)]
