@@ -3,9 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from lotwise.llm.sentence_pieces import PieceModel, WordTokens, decode_tokens, default_model, encode_texts
 
@@ -45,6 +47,33 @@ def test_long_words_take_linear_time():
         assert words.encode(word).tolist() == own.encode("▁" + word)
 
 
+def test_new_words_are_folded_together(monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeinrstéß漢🙂", k=rng.randint(1, 12))) for _ in range(50)) for _ in range(100)]
+    model, alone = PieceModel(default_model()), []
+    path = WordTokens.path
+    monkeypatch.setattr(WordTokens, "path", lambda self, word: alone.append(word) or path(self, word))
+    got = WordTokens(model).encode_batch(pa.array([None, *texts, ""]))
+    own = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    assert got.to_pylist() == [[], *own.encode(texts), []]
+    assert len(alone) < 10
+
+
+def test_pieces_made_of_later_ones(tmp_path):
+    rng = random.Random(8)
+    with open(default_model(), "rb") as file:
+        content = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    merged = [p for p in content.pieces if p.type == p.NORMAL and len(p.piece) > 1]
+    for piece, score in zip(merged, rng.sample([p.score for p in merged], len(merged))):
+        piece.score = score
+    (tmp_path / "mixed.model").write_bytes(content.SerializeToString())
+    model = PieceModel(str(tmp_path / "mixed.model"))
+    texts = [" ".join("".join(rng.choices("aeinrst", k=rng.randint(1, 9))) for _ in range(20)) for _ in range(20)]
+    own = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "mixed.model"))
+    assert model.tables.late.any()
+    assert WordTokens(model).encode_batch(pa.array(texts)).to_pylist() == own.encode(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert encode_texts(docs, PieceModel(default_model())).count() == 0
